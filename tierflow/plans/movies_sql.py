@@ -90,6 +90,18 @@ def _cert(x: str) -> str:
     )
 
 
+blank_sql = _blank
+int_text_sql = _int_text
+bigint_text_sql = _bigint_text
+digits_sql = _digits
+decimal_sql = _decimal
+votes_sql = _votes
+duration_sql = _duration
+long_date_year_sql = _long_date_year
+strip_rank_sql = _strip_rank
+certification_sql = _cert
+
+
 def rounded_mean_sql(x: str) -> str:
     """Exact mean of the non-NULL values rounded half up to two places, as DOUBLE (values at nine decimals)."""
     s = f"sum(CAST(round({x} * 1000000000) AS HUGEINT))"
