@@ -18,7 +18,7 @@ def test_sanitize_name(raw, clean):
 
 
 def test_collision_names_both_headers():
-    with pytest.raises(HeaderCollisionError, match="a-b"):
+    with pytest.raises(HeaderCollisionError, match="A-b"):
         sanitize_names(["a b", "A-b"])
 
 
