@@ -52,13 +52,13 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
 
 def silver_catalog_movies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the silver catalogue movies table."""
-    return _warehouse(spark, warehouse).overwrite(catalog_plan(spark, root), "silver", "netflix_movies")
+    return _warehouse(spark, warehouse).overwrite(catalog_plan(spark, root), "silver", "catalog_movies")
 
 
 def silver_rating_movies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store (replacing the schema) and return the silver ratings table."""
     return _warehouse(spark, warehouse).overwrite(
-        ratings_plan(spark, root), "silver", "imdb_movies", replace_schema=True
+        ratings_plan(spark, root), "silver", "rating_movies", replace_schema=True
     )
 
 

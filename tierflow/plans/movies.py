@@ -124,7 +124,7 @@ def catalog_order(columns: Sequence[str]) -> list[Column]:
 
 
 def silver_catalog(titles: DataFrame, credits: DataFrame) -> DataFrame:
-    """``silver.netflix_movies``: one cleaned catalogue movie per (titleNorm, releaseYear) with its director."""
+    """``silver.catalog_movies``: one cleaned catalogue movie per (titleNorm, releaseYear) with its director."""
     movies = typed_catalog_movies(titles)
     with_director = movies.join(
         director_lookup(credits).select(F.col("id").alias("netflixId"), "director"), "netflixId", "left"
@@ -161,7 +161,7 @@ def rating_order() -> list[Column]:
 
 
 def silver_ratings(merged: DataFrame, years: Sequence[int] = RATING_YEARS) -> DataFrame:
-    """``silver.imdb_movies``: one ratings listing per (titleNorm, releaseYear)."""
+    """``silver.rating_movies``: one ratings listing per (titleNorm, releaseYear)."""
     best = keep_best(typed_rating_listings(merged, years), ["titleNorm", "releaseYear"], rating_order())
     return best.select(*SILVER_RATING_COLUMNS)
 
