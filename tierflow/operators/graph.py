@@ -51,24 +51,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     owners = nodes.where(F.col("seed").isNotNull()).select(F.col("seed").alias("owner_seed"), F.col("node").alias("owner"))
     labels = nodes.select("node", F.col("seed").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        sent = adj.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        spread = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        sent = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
+            F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("prev")
+        )
+        # Each node's own row carries its previous label, so changes are seen without another join.
+        own = labels.select("node", "label", F.col("label").alias("prev"))
+        spread = own.unionByName(sent).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("prev").alias("prev")
+        )
         # Jump: take the label of the node that owns the current label.
         owner_label = spread.join(owners, spread["label"] == owners["owner_seed"], "left").select(
-            "node", "label", "owner"
+            "node", "label", "prev", "owner"
         )
-        jumped = owner_label.join(
-            spread.select(F.col("node").alias("owner"), F.col("label").alias("owner_label")), "owner", "left"
-        ).select("node", F.least(F.col("label"), F.col("owner_label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(~F.col("n.label").eqNullSafe(F.col("o.label")))
-            .limit(1)
-            .count()
+        jumped = (
+            owner_label.join(
+                spread.select(F.col("node").alias("owner"), F.col("label").alias("owner_label")), "owner", "left"
+            )
+            .select("node", F.least(F.col("label"), F.col("owner_label")).alias("label"), "prev")
+            .checkpoint()
         )
-        labels = jumped
+        changed = jumped.where(~F.col("label").eqNullSafe(F.col("prev"))).limit(1).count()
+        labels = jumped.drop("prev")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.dedup import keep_best
 from tierflow.plans import movies
-from tierflow.sources.tables import CATALOG_TITLES, RATING_MERGED, read_source
+from tierflow.sources.tables import CATALOG_TITLES, RATING_MERGED, read_source, scratch_root
 
 FEATURES = ("title_sim", "token_overlap", "year_gap", "runtime_gap", "runtime_known")
 WORD = r"[^\p{L}\p{N}]+"
@@ -110,7 +110,9 @@ def learned_title_matches(titles: DataFrame, merged: DataFrame, threshold: float
     Returns ``(matches, metrics)``.
     """
     catalog, listings = matcher_inputs(titles, merged)
-    pairs = with_features(candidate_pairs(catalog, listings))
+    scratch_root(titles.sparkSession)
+    # Training, evaluation and scoring all read the candidates: compute them once.
+    pairs = with_features(candidate_pairs(catalog, listings)).checkpoint()
     labelled = pairs.where(F.col("imdbId").isNotNull()).withColumn(
         "label", (F.col("imdbId") == F.col("r_imdbId")).cast("double")
     )
