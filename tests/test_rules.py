@@ -75,7 +75,7 @@ def test_rule_values(spark, name, ansi):
     old = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
-        got = {r["i"]: r["o"] for r in df.select("i", rule(F.col("v")).alias("o")).collect()}
+        got = {r["i"]: r["o"] for r in df.select("i", rule("v").alias("o")).collect()}
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert [got[i] for i in range(len(pairs))] == [o for _, o in pairs]
@@ -90,10 +90,10 @@ def test_rule_values(spark, name, ansi):
 )
 def test_release_year(spark, date, year, expected):
     df = spark.createDataFrame([(date, year)], "d string, y string")
-    assert df.select(parse.year_with_fallback(F.col("d"), F.col("y"))).first()[0] == expected
+    assert df.select(parse.year_with_fallback("d", "y")).first()[0] == expected
 
 
 def test_title_rules_are_idempotent(spark):
     df = spark.createDataFrame([(" pg 13 ",), ("tv_ma",), (None,)], "v string")
-    once = df.select(codes.normalize_code(F.col("v")).alias("v"))
-    assert once.collect() == once.select(codes.normalize_code(F.col("v")).alias("v")).collect()
+    once = df.select(codes.normalize_code("v").alias("v"))
+    assert once.collect() == once.select(codes.normalize_code("v").alias("v")).collect()

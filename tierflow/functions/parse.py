@@ -3,7 +3,8 @@
 Every rule returns NULL for text that does not fit instead of raising, so
 one bad value never fails a job over a whole table. The rules guard with an
 anchored pattern first and then use ``try_`` casts and arithmetic, which
-keeps them exact under ANSI mode and free of overflow errors.
+keeps them exact under ANSI mode and free of overflow errors. Rules take a
+column name or an ``Sql`` fragment; the ``*_sql`` forms compose.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierflow.functions.sql import Sql, literal, ref
 from tierflow.functions.text import ASCII_WS
 
 # Java patterns end in \z: unlike $, it does not match before a final newline.
@@ -29,96 +31,130 @@ MONTHS = (
 LONG_DATE = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
 
 
-def _guarded(col: Column, pattern: str, type_name: str) -> Column:
-    return F.when(col.rlike(pattern), col.try_cast(type_name))
+def _guarded_sql(x: str, pattern: str, type_name: str) -> Sql:
+    t = f"trim({ref(x)})"
+    return Sql(f"CASE WHEN {t} RLIKE {literal(pattern)} THEN try_cast({t} AS {type_name}) END")
 
 
-def int_text(col: Column) -> Column:
+def int_text_sql(x: str) -> Sql:
     """Optional sign and ASCII digits as int, NULL otherwise or out of range (``2017.0`` is NULL)."""
-    return _guarded(F.trim(col), INT_TEXT, "int")
+    return _guarded_sql(x, INT_TEXT, "INT")
 
 
-def bigint_text(col: Column) -> Column:
-    """Optional sign and ASCII digits as bigint, NULL otherwise."""
-    return _guarded(F.trim(col), INT_TEXT, "bigint")
+def bigint_text_sql(x: str) -> Sql:
+    return _guarded_sql(x, INT_TEXT, "BIGINT")
 
 
-def decimal_text(col: Column) -> Column:
+def decimal_text_sql(x: str) -> Sql:
     """Decimal or exponent notation as double, NULL otherwise."""
-    return _guarded(F.trim(col), DECIMAL_TEXT, "double")
+    return _guarded_sql(x, DECIMAL_TEXT, "DOUBLE")
 
 
-def digits_to_int(col: Column) -> Column:
+def digits_to_int_sql(x: str) -> Sql:
     """Catalogue runtime: ASCII digits only (``095`` is 95); ``95m``, ``95.0``, ``-1`` are NULL."""
-    return _guarded(F.trim(col), DIGITS, "int")
+    return _guarded_sql(x, DIGITS, "INT")
 
 
-def duration_minutes(col: Column) -> Column:
+def duration_minutes_sql(x: str) -> Sql:
     """Ratings-site duration as whole minutes.
 
     Accepts ``N``, ``Nm``, ``Nh`` and ``Nh Mm`` (whitespace between the parts is
     optional, units lower case). Anything else, or a result outside the int
     range, is NULL.
     """
-    text = F.trim(col)
-    ok = text.rlike(DURATION)
-    first = F.regexp_extract(text, DURATION, 1).try_cast("bigint")
-    unit = F.regexp_extract(text, DURATION, 2)
-    extra = F.regexp_extract(text, DURATION, 4)
-    hours_total = F.try_add(
-        F.try_multiply(first, F.lit(60)),
-        F.coalesce(F.when(extra != "", extra.try_cast("bigint")), F.lit(0)),
-    )
-    minutes = F.when(unit.startswith("h"), hours_total).otherwise(first)
-    return F.when(ok, minutes.try_cast("int"))
+    t = f"trim({ref(x)})"
+    p = literal(DURATION)
+    first = f"try_cast(regexp_extract({t}, {p}, 1) AS BIGINT)"
+    unit = f"regexp_extract({t}, {p}, 2)"
+    extra = f"coalesce(try_cast(nullif(regexp_extract({t}, {p}, 4), '') AS BIGINT), 0)"
+    minutes = f"CASE WHEN startswith({unit}, 'h') THEN try_add(try_multiply({first}, 60), {extra}) ELSE {first} END"
+    return Sql(f"CASE WHEN {t} RLIKE {p} THEN try_cast({minutes} AS INT) END")
 
 
-def vote_count(col: Column) -> Column:
+def vote_count_sql(x: str) -> Sql:
     """Vote text as an exact bigint.
 
     Commas are deleted; the rest must be digits, an optional fraction and an
     optional ``K`` or ``M`` (either case). The value is scaled and truncated
-    toward zero with integer arithmetic on the digit strings, so ``4.1M`` is
-    exactly 4,100,000. Anything else, or a value beyond bigint, is NULL.
+    toward zero with integer arithmetic on the digit strings (the first 3 or
+    6 fraction digits, right-padded with zeros), so ``4.1M`` is exactly
+    4,100,000. Anything else, or a value beyond bigint, is NULL.
     """
-    text = F.regexp_replace(F.trim(col), ",", "")
-    ok = text.rlike(VOTES)
-    whole = F.regexp_extract(text, VOTES, 1).try_cast("bigint")
-    frac = F.regexp_extract(text, VOTES, 3)
-    suffix = F.upper(F.regexp_extract(text, VOTES, 4))
-    scale_digits = F.when(suffix == "K", 3).when(suffix == "M", 6).otherwise(0)
-    factor = F.when(suffix == "K", F.lit(1000)).when(suffix == "M", F.lit(1000000)).otherwise(F.lit(1))
-    # The first 3 (K) or 6 (M) fraction digits, right-padded with zeros, are the
-    # truncated fractional contribution.
-    frac_part = F.when(
-        scale_digits > 0, F.substring(F.rpad(frac, 6, "0"), 1, scale_digits).try_cast("bigint")
-    ).otherwise(F.lit(0).cast("bigint"))
-    value = F.try_add(F.try_multiply(whole, factor.cast("bigint")), frac_part)
-    return F.when(ok, value)
-
-
-def month_number(name: Column) -> Column:
+    v = f"regexp_replace(trim({ref(x)}), ',', '')"
+    p = literal(VOTES)
+    whole = f"try_cast(regexp_extract({v}, {p}, 1) AS BIGINT)"
+    frac = f"rpad(regexp_extract({v}, {p}, 3), 6, '0')"
+    suffix = f"upper(regexp_extract({v}, {p}, 4))"
+    scaled = (
+        f"CASE {suffix}"
+        f" WHEN 'K' THEN try_add(try_multiply({whole}, 1000), try_cast(substring({frac}, 1, 3) AS BIGINT))"
+        f" WHEN 'M' THEN try_add(try_multiply({whole}, 1000000), try_cast(substring({frac}, 1, 6) AS BIGINT))"
+        f" ELSE {whole} END"
+    )
+    return Sql(f"CASE WHEN {v} RLIKE {p} THEN {scaled} END")
+
+
+def month_number_sql(x: str) -> Sql:
     """Number of a full English month name, case ignored; NULL for anything else."""
-    lookup = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    return F.element_at(lookup, F.lower(name))
+    pairs = ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTHS))
+    return Sql(f"try_element_at(map({pairs}), lower({ref(x)}))")
 
 
-def long_date_year(col: Column) -> Column:
+def long_date_year_sql(x: str) -> Sql:
     """Year of a valid date written ``<Month> <d>, <yyyy>`` (full month name, case ignored)."""
-    text = F.trim(col)
-    month = month_number(F.regexp_extract(text, LONG_DATE, 1))
-    day = F.regexp_extract(text, LONG_DATE, 2)
-    year = F.regexp_extract(text, LONG_DATE, 3)
-    iso = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    valid = F.try_to_date(iso, "yyyy-MM-dd")
-    return F.when(text.rlike(LONG_DATE) & month.isNotNull() & valid.isNotNull(), year.cast("int"))
+    t = f"trim({ref(x)})"
+    p = literal(LONG_DATE)
+    month = month_number_sql(Sql(f"regexp_extract({t}, {p}, 1)"))
+    year = f"regexp_extract({t}, {p}, 3)"
+    day = f"regexp_extract({t}, {p}, 2)"
+    iso = f"concat_ws('-', {year}, lpad(CAST({month} AS STRING), 2, '0'), lpad({day}, 2, '0'))"
+    return Sql(
+        f"CASE WHEN {t} RLIKE {p} AND {month} IS NOT NULL AND try_to_date({iso}, 'yyyy-MM-dd') IS NOT NULL"
+        f" THEN CAST({year} AS INT) END"
+    )
 
 
-def year_with_fallback(date_col: Column, year_col: Column) -> Column:
+def year_with_fallback_sql(date_x: str, year_x: str) -> Sql:
     """Release year from the long date, else the integer year text, else NULL."""
-    return F.coalesce(long_date_year(date_col), int_text(year_col))
+    return Sql(f"coalesce({long_date_year_sql(date_x)}, {int_text_sql(year_x)})")
 
 
-def title_id(col: Column) -> Column:
+def title_id_sql(x: str) -> Sql:
     """First ``tt<digits>`` in a link; empty string when none; NULL when the link is NULL."""
-    return F.regexp_extract(col, TITLE_ID, 0)
+    return Sql(f"regexp_extract({ref(x)}, {literal(TITLE_ID)}, 0)")
+
+
+def int_text(x: str) -> Column:
+    return F.expr(int_text_sql(x))
+
+
+def bigint_text(x: str) -> Column:
+    return F.expr(bigint_text_sql(x))
+
+
+def decimal_text(x: str) -> Column:
+    return F.expr(decimal_text_sql(x))
+
+
+def digits_to_int(x: str) -> Column:
+    return F.expr(digits_to_int_sql(x))
+
+
+def duration_minutes(x: str) -> Column:
+    return F.expr(duration_minutes_sql(x))
+
+
+def vote_count(x: str) -> Column:
+    return F.expr(vote_count_sql(x))
+
+
+def long_date_year(x: str) -> Column:
+    return F.expr(long_date_year_sql(x))
+
+
+def year_with_fallback(date_x: str, year_x: str) -> Column:
+    return F.expr(year_with_fallback_sql(date_x, year_x))
+
+
+def title_id(x: str) -> Column:
+    return F.expr(title_id_sql(x))

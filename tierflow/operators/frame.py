@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tierflow.functions.names import camel_case, sanitize_names
-from tierflow.functions.text import JUNK_TITLES, blank_to_null_col
+from tierflow.functions.text import JUNK_TITLES, blank_to_null_sql
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
@@ -28,25 +28,29 @@ def camel_case_columns(df: DataFrame) -> DataFrame:
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:
-    """Trim spaces from every string column and turn empty results into NULL; other types untouched."""
-    cols = [
-        blank_to_null_col(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
-        for f in df.schema.fields
+    """Trim spaces from every string column and turn empty results into NULL; other types untouched.
+
+    One projection of SQL expressions for all columns.
+    """
+    quoted = [f"`{f.name.replace('`', '``')}`" for f in df.schema.fields]
+    exprs = [
+        f"{blank_to_null_sql(f.name)} AS {q}" if isinstance(f.dataType, StringType) else q
+        for f, q in zip(df.schema.fields, quoted)
     ]
-    return df.select(*cols)
+    return df.selectExpr(*exprs)
 
 
-def cast_columns(df: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def cast_columns(df: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Replace each named column by its parsed value (NULL where the text does not fit)."""
-    return df.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
+    return df.withColumns({name: rule(name) for name, rule in rules.items()})
 
 
 def derive_optional(
-    df: DataFrame, name: str, source: str, rule: Callable[[Column], Column], type_name: str
+    df: DataFrame, name: str, source: str, rule: Callable[[str], Column], type_name: str
 ) -> DataFrame:
     """Apply ``rule`` to ``source`` when that column exists, else add a typed NULL."""
     if source in df.columns:
-        return df.withColumn(name, rule(F.col(source)).cast(type_name))
+        return df.withColumn(name, rule(source).cast(type_name))
     return df.withColumn(name, F.lit(None).cast(type_name))
 
 

@@ -24,8 +24,8 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str]) ->
     return df.join(lookup, on, "left")
 
 
-def _arm_key(arm: Column, parts: Sequence[Column]) -> list[Column]:
-    return [arm.alias("__arm"), *[p.alias(f"__k{i}") for i, p in enumerate(parts)]]
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def match_with_fallback(
@@ -49,28 +49,31 @@ def match_with_fallback(
     which arm matched (``id``, ``key`` or NULL when unmatched).
     """
     n = max(1, len(keys))
-    id_col = F.col(left_id)
-    l_parts = [F.coalesce(id_col.cast("string"), F.col(keys[0]).cast("string"))]
-    l_parts += [F.when(id_col.isNull(), F.col(k).cast("string")).otherwise(F.lit("")) for k in keys[1:]]
-    l_arm = F.when(id_col.isNull(), F.lit(_KEY_ARM)).otherwise(F.lit(_ID_ARM))
-    l = left.select("*", *_arm_key(l_arm, l_parts))
-
-    renamed = right.select(*[F.col(c).alias(right_prefix + c) for c in right.columns])
-    r_id = F.col(right_prefix + right_id).cast("string")
-    by_id = renamed.where(r_id.isNotNull()).select(
-        "*", *_arm_key(F.lit(_ID_ARM), [r_id, *[F.lit("") for _ in keys[1:]]])
+    lid = _q(left_id)
+    l_keys = [f"coalesce(CAST({lid} AS STRING), CAST({_q(keys[0])} AS STRING)) AS __k0"]
+    l_keys += [
+        f"CASE WHEN {lid} IS NULL THEN CAST({_q(k)} AS STRING) ELSE '' END AS __k{i}" for i, k in enumerate(keys[1:], 1)
+    ]
+    arm = f"CASE WHEN {lid} IS NULL THEN '{_KEY_ARM}' ELSE '{_ID_ARM}' END AS __arm"
+    l = left.selectExpr("*", arm, *l_keys)
+
+    renamed_cols = [right_prefix + c for c in right.columns]
+    renamed = right.selectExpr(*[f"{_q(c)} AS {_q(right_prefix + c)}" for c in right.columns])
+    rid = f"CAST({_q(right_prefix + right_id)} AS STRING)"
+    by_id = renamed.where(f"{rid} IS NOT NULL").selectExpr(
+        "*", f"'{_ID_ARM}' AS __rarm", f"{rid} AS __k0", *[f"'' AS __k{i}" for i in range(1, n)]
     )
-    by_key = renamed.select(
-        "*", *_arm_key(F.lit(_KEY_ARM), [F.col(right_prefix + k).cast("string") for k in keys])
-    ).where(F.greatest(*[F.col(f"__k{i}").isNull() for i in range(n)]) == F.lit(False))
-    offers = by_id.unionByName(by_key).withColumnRenamed("__arm", "__rarm")
-
-    cond = [F.col(f"l.__k{i}") == F.col(f"r.__k{i}") for i in range(n)] + [F.col("l.__arm") == F.col("r.__rarm")]
-    joined = l.alias("l").join(offers.alias("r"), cond, "left")
-    out_cols = [F.col(f"l.`{c}`") for c in left.columns]
-    out_cols += [F.col(f"r.`{c}`") for c in renamed.columns]
-    out_cols.append(F.col("r.__rarm").alias("__arm"))
-    return joined.select(*out_cols)
+    by_key = renamed.selectExpr(
+        "*",
+        f"'{_KEY_ARM}' AS __rarm",
+        *[f"CAST({_q(right_prefix + k)} AS STRING) AS __k{i}" for i, k in enumerate(keys)],
+    ).where(" AND ".join(f"__k{i} IS NOT NULL" for i in range(n)))
+    offers = by_id.unionByName(by_key)
+
+    cond = " AND ".join([f"l.__k{i} = r.__k{i}" for i in range(n)] + ["l.__arm = r.__rarm"])
+    joined = l.alias("l").join(offers.alias("r"), F.expr(cond), "left")
+    out = [f"l.{_q(c)}" for c in left.columns] + [f"r.{_q(c)}" for c in renamed_cols] + ["r.__rarm AS __arm"]
+    return joined.selectExpr(*out)
 
 
 def prefer_source(primary: Column, fallback: Column) -> Column:

@@ -215,9 +215,8 @@ def dedup_losers(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_frame(titles: DataFrame) -> DataFrame:
     """Catalogue rows the silver cleaning rejects before deduplication, with the reason."""
     kind = F.upper(F.trim(F.col("type")))
-    title = clean_title(F.col("title"))
     reason = F.when(kind.isNull() | (kind != "MOVIE"), F.lit("not_movie")).when(
-        ~is_kept_title(title), F.lit("junk_title")
+        ~is_kept_title(clean_title("title")), F.lit("junk_title")
     )
     return titles.select(
         "id", reason.alias("reason"), F.col("title").alias("raw_title"), F.col("type").alias("raw_type"), "landed_at"
@@ -311,7 +310,7 @@ def resent_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def folder_year_mismatch_frame(merged: DataFrame) -> DataFrame:
     """Ratings listings whose resolved release year is NULL or differs from their folder year."""
-    resolved = year_with_fallback(F.col("release_date"), F.col("year"))
+    resolved = year_with_fallback("release_date", "year")
     return (
         merged.select("file_year", resolved.alias("releaseYear"))
         .where(F.col("releaseYear").isNull() | (F.col("releaseYear") != F.col("file_year")))
@@ -363,12 +362,12 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
     return null_profile_frame(_raw_tables(spark, root))
 
 
-def _link_failed(col: Column) -> Column:
-    return title_id(col) == ""
+def _link_failed(column: str) -> Column:
+    return title_id(column) == ""
 
 
 # (table, column, rule that returns NULL on rejection)
-PARSE_CHECKS: Sequence[tuple[str, str, Callable[[Column], Column]]] = (
+PARSE_CHECKS: Sequence[tuple[str, str, Callable[[str], Column] | None]] = (
     (CATALOG_TITLES, "release_year", int_text),
     (CATALOG_TITLES, "runtime", digits_to_int),
     (CATALOG_TITLES, "imdb_score", decimal_text),
@@ -387,7 +386,7 @@ def parse_failure_audit_frame(tables: Mapping[str, DataFrame], top: int = 5) ->
     for table, column, rule in PARSE_CHECKS:
         raw = F.col(column)
         filled = raw.isNotNull() & (F.trim(raw) != "")
-        failed = _link_failed(raw) if rule is None else rule(raw).isNull()
+        failed = _link_failed(column) if rule is None else rule(column).isNull()
         parts.append(
             tables[table].select(
                 F.lit(table).alias("table_name"),

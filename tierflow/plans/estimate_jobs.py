@@ -19,7 +19,7 @@ HEAVY_SHARE = 0.001
 
 def approx_distinct_titles_per_folder_frame(merged: DataFrame) -> DataFrame:
     """Estimated distinct cleaned titles per year folder (junk titles left out; 0 when all are junk)."""
-    title = clean_title(F.col("title"))
+    title = clean_title("title")
     norm = F.when(is_kept_title(title), match_key(title))
     return merged.groupBy("file_year").agg(approx_distinct(norm).alias("approx_titles"))
 
@@ -70,7 +70,7 @@ def approx_heavy_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def crew_components_frame(credits: DataFrame) -> DataFrame:
     """People grouped into crews linked by shared titles; each title is a helper node, not a clique."""
-    c = credits.select(bigint_text(F.col("person_id")).alias("person"), F.trim(F.col("id")).alias("title"))
+    c = credits.select(bigint_text("person_id").alias("person"), F.trim(F.col("id")).alias("title"))
     c = c.where(F.col("person").isNotNull()).distinct()
     person_node = F.struct(F.lit("p").alias("k"), F.col("person").cast("string").alias("v"))
     title_node = F.struct(F.lit("t").alias("k"), F.col("title").alias("v"))
@@ -109,18 +109,17 @@ def title_clusters_frame(titles: DataFrame, merged: DataFrame) -> DataFrame:
     def seed(kind, text):
         return F.struct(text.alias("text"), F.lit(kind).alias("kind"))
 
-    t_title = clean_title(F.col("title"))
+    title = clean_title("title")
     cat = titles.select(
         F.trim(F.col("id")).alias("cid"),
         F.trim(F.col("imdb_id")).alias("rid"),
-        F.when(is_kept_title(t_title), match_key(t_title)).alias("norm"),
-        int_text(F.col("release_year")).alias("year"),
+        F.when(is_kept_title(title), match_key(title)).alias("norm"),
+        int_text("release_year").alias("year"),
     )
-    l_title = clean_title(F.col("title"))
     listings = merged.select(
-        title_id(F.col("movie_link")).alias("rid"),
-        F.when(is_kept_title(l_title), match_key(l_title)).alias("norm"),
-        year_with_fallback(F.col("release_date"), F.col("year")).alias("year"),
+        title_id("movie_link").alias("rid"),
+        F.when(is_kept_title(title), match_key(title)).alias("norm"),
+        year_with_fallback("release_date", "year").alias("year"),
     )
     has_rid = F.col("rid").isNotNull() & (F.col("rid") != "")
     cat_nodes = cat.select(node(CATALOG_KIND, F.col("cid")).alias("node"), seed(CATALOG_KIND, F.col("cid")).alias("seed"))

@@ -64,7 +64,7 @@ GOLD_COLUMNS = UNIFIED_COLUMNS + ("decade", "runtimeBucket")
 def clean_credits(credits: DataFrame) -> DataFrame:
     """Credits with camelCase names, spaces trimmed, blanks NULL and ``personId`` read as bigint."""
     df = blank_to_null(camel_case_columns(credits))
-    return df.withColumn("personNum", bigint_text(F.col("personId")))
+    return df.withColumn("personNum", bigint_text("personId"))
 
 
 def director_lookup(credits: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def clean_catalog_titles(titles: DataFrame) -> DataFrame:
     Adds ``cleanTitle`` (rank prefix removed) next to the trimmed raw columns.
     """
     df = blank_to_null(camel_case_columns(titles))
-    return df.withColumn("cleanTitle", strip_rank_prefix(F.col("title")))
+    return df.withColumn("cleanTitle", strip_rank_prefix("title"))
 
 
 def typed_catalog_movies(titles: DataFrame) -> DataFrame:
@@ -96,14 +96,14 @@ def typed_catalog_movies(titles: DataFrame) -> DataFrame:
     df = drop_junk(df.withColumn("title", F.col("cleanTitle")), "title")
     df = df.withColumns(
         {
-            "titleNorm": match_key(F.col("title")),
-            "releaseYear": int_text(F.col("releaseYear")),
-            "runtimeMinutes": digits_to_int(F.col("runtime")),
-            "ageCertification": normalize_code(F.col("ageCertification")),
-            "imdbScore": decimal_text(F.col("imdbScore")),
-            "imdbVotes": vote_count(F.col("imdbVotes")),
-            "tmdbPopularity": decimal_text(F.col("tmdbPopularity")),
-            "tmdbScore": decimal_text(F.col("tmdbScore")),
+            "titleNorm": match_key("title"),
+            "releaseYear": int_text("releaseYear"),
+            "runtimeMinutes": digits_to_int("runtime"),
+            "ageCertification": normalize_code("ageCertification"),
+            "imdbScore": decimal_text("imdbScore"),
+            "imdbVotes": vote_count("imdbVotes"),
+            "tmdbPopularity": decimal_text("tmdbPopularity"),
+            "tmdbScore": decimal_text("tmdbScore"),
         }
     )
     return df.withColumnRenamed("id", "netflixId").withColumnRenamed("type", "showType")
@@ -138,9 +138,10 @@ def typed_rating_listings(merged: DataFrame, years: Sequence[int] = RATING_YEARS
     df = camel_case_columns(merged)
     df = df.where(F.col("fileYear").isin(*years))
     df = blank_to_null(df)
-    df = df.withColumn("releaseYear", year_with_fallback(F.col("releaseDate"), F.col("year")))
-    df = drop_junk(df.withColumn("title", strip_rank_prefix(F.col("title"))), "title")
-    df = df.withColumn("titleNorm", match_key(F.col("title")))
+    df = df.withColumns(
+        {"releaseYear": year_with_fallback("releaseDate", "year"), "title": strip_rank_prefix("title")}
+    )
+    df = drop_junk(df, "title").withColumn("titleNorm", match_key("title"))
     df = derive_optional(df, "runtimeMinutes", "duration", duration_minutes, "int")
     df = derive_optional(df, "imdbRating", "rating", decimal_text, "double")
     df = derive_optional(df, "imdbVotes", "votes", vote_count, "bigint")
@@ -191,7 +192,7 @@ def silver_unified(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 def gold_model(unified: DataFrame) -> DataFrame:
     """``gold.movies``: unified rows plus ``decade`` and ``runtimeBucket``."""
     return unified.withColumns(
-        {"decade": bin_start(F.col("releaseYear")), "runtimeBucket": label_ranges(F.col("runtimeMinutes"))}
+        {"decade": bin_start("releaseYear"), "runtimeBucket": label_ranges("runtimeMinutes")}
     )
 
 

@@ -22,7 +22,8 @@ from tierflow.functions.parse import (
     vote_count,
     year_with_fallback,
 )
-from tierflow.functions.text import blank_to_null_col, is_kept_title, match_key, strip_rank_prefix
+from tierflow.functions.sql import Sql
+from tierflow.functions.text import blank_to_null_sql, is_kept_title, match_key, strip_rank_prefix_sql
 from tierflow.operators.frame import blank_to_null as blank_to_null_frame
 from tierflow.sources.tables import (
     CATALOG_TITLES,
@@ -42,15 +43,15 @@ def distinct_values(frames: Sequence[tuple[DataFrame, str]], name: str = "raw")
     return out.distinct()
 
 
-def clean_title(raw: Column) -> Column:
+def clean_title(raw: str) -> Sql:
     """Trim spaces (empty is NULL), then drop one leading rank prefix."""
-    return strip_rank_prefix(blank_to_null_col(raw))
+    return strip_rank_prefix_sql(blank_to_null_sql(raw))
 
 
 def title_cleanup_frame(values: DataFrame) -> DataFrame:
-    title = clean_title(F.col("raw"))
+    title = F.expr(clean_title("raw"))
     return values.select("raw", title.alias("title")).select(
-        "raw", "title", match_key(F.col("title")).alias("title_norm"), is_kept_title(F.col("title")).alias("keep")
+        "raw", "title", match_key("title").alias("title_norm"), is_kept_title("title").alias("keep")
     )
 
 
@@ -65,7 +66,7 @@ def title_cleanup(spark: SparkSession, root: str) -> DataFrame:
 def certification_codes(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw age certification with its standard code (NR when missing)."""
     values = distinct_values([(read_source(spark, root, CATALOG_TITLES), "age_certification")])
-    return values.select("raw", normalize_code(F.col("raw")).alias("code"))
+    return values.select("raw", normalize_code("raw").alias("code"))
 
 
 def duration_minutes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -73,13 +74,13 @@ def duration_minutes_job(spark: SparkSession, root: str) -> DataFrame:
     values = distinct_values(
         [(read_source(spark, root, RATING_MERGED), "duration"), (read_source(spark, root, RATING_MOVIES), "duration")]
     )
-    return values.select("raw", duration_minutes(F.col("raw")).alias("minutes"))
+    return values.select("raw", duration_minutes("raw").alias("minutes"))
 
 
 def runtime_digits(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct catalogue runtime text read as minutes, digits only."""
     values = distinct_values([(read_source(spark, root, CATALOG_TITLES), "runtime")])
-    return values.select("raw", digits_to_int(F.col("raw")).alias("minutes"))
+    return values.select("raw", digits_to_int("raw").alias("minutes"))
 
 
 def vote_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,14 +92,14 @@ def vote_counts(spark: SparkSession, root: str) -> DataFrame:
             (read_source(spark, root, RATING_MOVIES), "votes"),
         ]
     )
-    return values.select("raw", vote_count(F.col("raw")).alias("votes"))
+    return values.select("raw", vote_count("raw").alias("votes"))
 
 
 def release_year_resolve(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct (release_date, year) pair with the resolved release year."""
     pairs = read_source(spark, root, RATING_MERGED).select("release_date", "year").distinct()
     return pairs.select(
-        "release_date", "year", year_with_fallback(F.col("release_date"), F.col("year")).alias("releaseYear")
+        "release_date", "year", year_with_fallback("release_date", "year").alias("releaseYear")
     )
 
 
@@ -111,7 +112,7 @@ def link_ids(spark: SparkSession, root: str) -> DataFrame:
             (read_source(spark, root, RATING_DETAILS), "movie_link"),
         ]
     )
-    return values.select("raw", title_id(F.col("raw")).alias("id"))
+    return values.select("raw", title_id("raw").alias("id"))
 
 
 TYPED_COLUMNS = {
@@ -129,7 +130,7 @@ def typed_casts_frame(titles: DataFrame, strict: bool = False) -> DataFrame:
     """
     cols = [F.col("id")]
     for name, rule in TYPED_COLUMNS.items():
-        value = rule(F.col(name))
+        value = rule(name)
         if strict:
             filled = F.trim(F.col(name)) != ""
             value = F.when(
