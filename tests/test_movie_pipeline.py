@@ -8,8 +8,13 @@ from oracle import assert_same_rows
 from tierflow.plans import movie_jobs as jobs
 from tierflow.plans import movies_sql as sql
 
+
+def catalog_with_description(spark, root):
+    return jobs.catalog_plan(spark, root, with_description=True)
+
+
 CASES = [
-    (jobs.catalog_plan, sql.SILVER_CATALOG_SQL, False),
+    (catalog_with_description, sql.SILVER_CATALOG_SQL, False),
     (jobs.ratings_plan, sql.SILVER_RATINGS_SQL, False),
     (jobs.unified_plan, sql.SILVER_UNIFIED_SQL, False),
     (jobs.gold_plan, sql.GOLD_SQL, False),

@@ -169,9 +169,10 @@ def dedup_losers_frame(titles: DataFrame) -> DataFrame:
     keeps a hot group out of a single task's sort.
     """
     rows = movies.typed_catalog_movies(titles)
-    order = movies.catalog_order(rows.columns)
+    # Rows differing only in their description give identical output rows, so it is never read.
+    order = movies.catalog_order(rows.columns, with_text=False)
     key_cols = ["titleNorm", "releaseYear"]
-    order_cols = [c for c in movies.SILVER_CATALOG_COLUMNS if c not in ("director",)]
+    order_cols = [c for c in movies.SILVER_CATALOG_COLUMNS if c not in ("director", movies.TIE_TEXT)]
     if "landedAt" in rows.columns:
         order_cols.append("landedAt")
     winners = keep_best(rows, key_cols, order).select(

@@ -34,7 +34,7 @@ def _words(col):
 def matcher_inputs(titles: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deduplicated catalogue movies and ratings listings with their word sets."""
     typed = movies.typed_catalog_movies(titles)
-    catalog = keep_best(typed, ["titleNorm", "releaseYear"], movies.catalog_order(typed.columns))
+    catalog = keep_best(typed, ["titleNorm", "releaseYear"], movies.catalog_order(typed.columns, with_text=False))
     catalog = catalog.select("netflixId", "title", "titleNorm", "releaseYear", "runtimeMinutes", "imdbId")
     catalog = catalog.withColumn("words", _words(F.col("titleNorm")))
     listings = movies.silver_ratings(merged).select(

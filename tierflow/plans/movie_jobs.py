@@ -29,9 +29,10 @@ def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
     )
 
 
-def catalog_plan(spark: SparkSession, root: str) -> DataFrame:
+def catalog_plan(spark: SparkSession, root: str, with_description: bool = False) -> DataFrame:
+    """Silver catalogue movies; the description is only read when asked for."""
     titles, credits, _ = _sources(spark, root)
-    return movies.silver_catalog(titles, credits)
+    return movies.silver_catalog(titles, credits, with_description)
 
 
 def ratings_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +53,9 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
 
 def silver_catalog_movies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the silver catalogue movies table."""
-    return _warehouse(spark, warehouse).overwrite(catalog_plan(spark, root), "silver", "catalog_movies")
+    return _warehouse(spark, warehouse).overwrite(
+        catalog_plan(spark, root, with_description=True), "silver", "catalog_movies"
+    )
 
 
 def silver_rating_movies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

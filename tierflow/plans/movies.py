@@ -109,8 +109,17 @@ def typed_catalog_movies(titles: DataFrame) -> DataFrame:
     return df.withColumnRenamed("id", "netflixId").withColumnRenamed("type", "showType")
 
 
-def catalog_order(columns: Sequence[str]) -> list[Column]:
-    """Winner order among catalogue movies of one (titleNorm, releaseYear)."""
+# Long text that only ever breaks the last ties; see :func:`silver_catalog`.
+TIE_TEXT = "description"
+
+
+def catalog_order(columns: Sequence[str], with_text: bool = True) -> list[Column]:
+    """Winner order among catalogue movies of one (titleNorm, releaseYear).
+
+    Score, votes, id and landing time decide; the remaining output columns
+    make the pick deterministic when rows differ only there, the long
+    description last of all.
+    """
     order = [
         F.col("imdbScore").desc_nulls_last(),
         F.col("imdbVotes").desc_nulls_last(),
@@ -118,18 +127,29 @@ def catalog_order(columns: Sequence[str]) -> list[Column]:
     ]
     if "landedAt" in columns:
         order.append(F.col("landedAt").desc_nulls_last())
-    # Remaining output columns make the pick deterministic when rows differ only there.
-    order += [F.col(c).asc_nulls_last() for c in SILVER_CATALOG_COLUMNS if c not in ("netflixId", "director")]
+    rest = [c for c in SILVER_CATALOG_COLUMNS if c not in ("netflixId", "director", TIE_TEXT)]
+    order += [F.col(c).asc_nulls_last() for c in rest]
+    if with_text:
+        order.append(F.col(TIE_TEXT).asc_nulls_last())
     return order
 
 
-def silver_catalog(titles: DataFrame, credits: DataFrame) -> DataFrame:
-    """``silver.catalog_movies``: one cleaned catalogue movie per (titleNorm, releaseYear) with its director."""
+def silver_catalog(titles: DataFrame, credits: DataFrame, with_description: bool = True) -> DataFrame:
+    """``silver.catalog_movies``: one cleaned catalogue movie per (titleNorm, releaseYear) with its director.
+
+    Without ``with_description`` the description is NULL and never read: rows
+    that differ only in their description are otherwise equal, so every other
+    column of the result is the same, while scans and shuffles skip the
+    longest text of the table. Downstream tables that do not carry the
+    description use this form.
+    """
     movies = typed_catalog_movies(titles)
+    if not with_description:
+        movies = movies.withColumn(TIE_TEXT, F.lit(None).cast("string"))
     with_director = movies.join(
         director_lookup(credits).select(F.col("id").alias("netflixId"), "director"), "netflixId", "left"
     )
-    best = keep_best(with_director, ["titleNorm", "releaseYear"], catalog_order(movies.columns))
+    best = keep_best(with_director, ["titleNorm", "releaseYear"], catalog_order(movies.columns, with_description))
     return best.select(*SILVER_CATALOG_COLUMNS)
 
 

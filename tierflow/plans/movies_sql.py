@@ -142,10 +142,10 @@ FROM (
 """
 
 CATALOG_ORDER_SQL = """imdbScore DESC NULLS LAST, imdbVotes DESC NULLS LAST, netflixId ASC NULLS LAST, landed_at DESC NULLS LAST,
-             title ASC NULLS LAST, titleNorm ASC NULLS LAST, showType ASC NULLS LAST, description ASC NULLS LAST,
+             title ASC NULLS LAST, titleNorm ASC NULLS LAST, showType ASC NULLS LAST,
              releaseYear ASC NULLS LAST, ageCertification ASC NULLS LAST, runtimeMinutes ASC NULLS LAST,
              genres ASC NULLS LAST, productionCountries ASC NULLS LAST, imdbId ASC NULLS LAST,
-             tmdbPopularity ASC NULLS LAST, tmdbScore ASC NULLS LAST"""
+             tmdbPopularity ASC NULLS LAST, tmdbScore ASC NULLS LAST, description ASC NULLS LAST"""
 
 SILVER_CATALOG_SQL = f"""
 SELECT netflixId, title, titleNorm, showType, description, releaseYear, ageCertification, runtimeMinutes,

@@ -28,9 +28,23 @@ def source_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[tuple[str, int, int], str] = {}
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one source table; column pruning and filters reach the Parquet reader."""
-    return spark.read.parquet(source_path(root, name))
+    """Scan one source table; column pruning and filters reach the Parquet reader.
+
+    The schema read from the Parquet footers is remembered per path and
+    modification time, so repeated reads of an unchanged table skip the
+    schema-inference job.
+    """
+    path = source_path(root, name)
+    jvm, fs, hpath = _jvm_fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    key = (path, int(status.getModificationTime()), int(status.getLen()))
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema.json()
+    return spark.read.schema(StructType.fromJson(json.loads(_SCHEMAS[key]))).parquet(path)
 
 
 class SchemaChangeError(ValueError):
