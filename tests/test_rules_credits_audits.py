@@ -40,6 +40,7 @@ CASES = [
     (audits.resent_versions, audits_sql.RESENT_VERSIONS_SQL, False),
     (audits.folder_year_mismatch, audits_sql.FOLDER_YEAR_MISMATCH_SQL, False),
     (audits.parse_failure_audit, audits_sql.PARSE_FAILURE_AUDIT_SQL, False),
+    (audits.pipeline_funnel, audits_sql.PIPELINE_FUNNEL_SQL, False),
 ]
 
 

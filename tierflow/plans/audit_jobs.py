@@ -363,6 +363,44 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
     return null_profile_frame(_raw_tables(spark, root))
 
 
+def pipeline_funnel_frame(titles: DataFrame, credits: DataFrame, merged: DataFrame) -> DataFrame:
+    """Catalogue rows left after each silver step, ending with unified and gold rows.
+
+    Steps: raw rows, movies, movies with a usable title, one per title and
+    year, unified rows after the ratings match. Each count is one partial
+    aggregation; the counts are unioned, never joined.
+    """
+    clean = movies.clean_catalog_titles(titles)
+    is_movie = F.upper(F.col("type")) == "MOVIE"
+    kept = is_kept_title("cleanTitle")
+    steps = clean.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(is_movie, 1)).alias("movies"),
+        F.count(F.when(is_movie & kept, 1)).alias("usable_titles"),
+    )
+    catalog = movies.silver_catalog(titles, credits, with_description=False)
+    unified = movies.silver_unified(catalog, movies.silver_ratings(merged))
+    parts = [
+        steps.select(F.expr("stack(3, 1, 'raw_rows', raw_rows, 2, 'movies', movies, 3, 'usable_titles', usable_titles)")),
+        catalog.agg(F.lit(4), F.lit("deduplicated"), F.count(F.lit(1))),
+        unified.agg(F.lit(5), F.lit("unified"), F.count(F.lit(1))),
+    ]
+    named = [p.toDF("step", "stage", "rows") for p in parts]
+    out = named[0]
+    for p in named[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("step").cast("int"), "stage", F.col("rows").cast("bigint"))
+
+
+def pipeline_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many catalogue rows survive each step from the raw table to the unified movies."""
+    return pipeline_funnel_frame(
+        read_source(spark, root, CATALOG_TITLES),
+        read_source(spark, root, "catalog_credits"),
+        read_source(spark, root, RATING_MERGED),
+    )
+
+
 def _link_failed(column: str) -> Column:
     return title_id(column) == ""
 

@@ -40,6 +40,14 @@ UNPIVOT (row_count FOR match_case IN (id_match, title_year_match, unmatched, id_
                                       flagged_false, empty_id_match))
 """
 
+PIPELINE_FUNNEL_SQL = f"""
+SELECT 1 AS step, 'raw_rows' AS stage, count(*) AS rows FROM catalog_titles
+UNION ALL SELECT 2, 'movies', count(*) FROM catalog_titles WHERE upper({blank_sql('type')}) = 'MOVIE'
+UNION ALL SELECT 3, 'usable_titles', count(*) FROM ({TYPED_CATALOG_MOVIES_SQL})
+UNION ALL SELECT 4, 'deduplicated', count(*) FROM ({SILVER_CATALOG_SQL})
+UNION ALL SELECT 5, 'unified', count(*) FROM ({PAIRED_SQL})
+"""
+
 ID_FAN_OUT_SQL = f"""
 SELECT imdbId, count(*) AS row_count,
        list_sort(list(DISTINCT titleNorm || '|' || COALESCE(CAST(releaseYear AS VARCHAR), ''))) AS title_years
