@@ -60,3 +60,18 @@ def test_match_is_one_equi_join_without_nested_loops(spark, small_root):
 def test_dedup_uses_group_limit(spark, small_root):
     plan = jobs.ratings_plan(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _scans(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "Scan parquet" in line or "FileScan" in line], plan
+
+
+def test_gold_plan_reads_each_source_once_and_prunes(spark, small_root):
+    scans, plan = _scans(jobs.gold_plan(spark, small_root))
+    assert len(scans) == 3
+    titles = next(s for s in scans if "catalog_titles" in s)
+    assert "description" not in titles.split("ReadSchema")[1]
+    merged = next(s for s in scans if "rating_merged" in s)
+    assert "In(file_year" in merged
+    assert "Python" not in plan and "ArrowEval" not in plan

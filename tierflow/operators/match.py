@@ -60,15 +60,20 @@ def match_with_fallback(
     renamed_cols = [right_prefix + c for c in right.columns]
     renamed = right.selectExpr(*[f"{_q(c)} AS {_q(right_prefix + c)}" for c in right.columns])
     rid = f"CAST({_q(right_prefix + right_id)} AS STRING)"
-    by_id = renamed.where(f"{rid} IS NOT NULL").selectExpr(
-        "*", f"'{_ID_ARM}' AS __rarm", f"{rid} AS __k0", *[f"'' AS __k{i}" for i in range(1, n)]
+    # Each right row is offered once per arm from a single pass over the right side:
+    # an array of two offers is exploded, and offers with a NULL key are dropped.
+    id_offer = f"named_struct('arm', '{_ID_ARM}', " + ", ".join(
+        [f"'k0', {rid}"] + [f"'k{i}', ''" for i in range(1, n)]
+    ) + ")"
+    key_offer = f"named_struct('arm', '{_KEY_ARM}', " + ", ".join(
+        f"'k{i}', CAST({_q(right_prefix + k)} AS STRING)" for i, k in enumerate(keys)
+    ) + ")"
+    offers = (
+        renamed.selectExpr("*", f"explode(array({id_offer}, {key_offer})) AS __offer")
+        .selectExpr("*", "__offer.arm AS __rarm", *[f"__offer.k{i} AS __k{i}" for i in range(n)])
+        .drop("__offer")
+        .where(" AND ".join(f"__k{i} IS NOT NULL" for i in range(n)))
     )
-    by_key = renamed.selectExpr(
-        "*",
-        f"'{_KEY_ARM}' AS __rarm",
-        *[f"CAST({_q(right_prefix + k)} AS STRING) AS __k{i}" for i, k in enumerate(keys)],
-    ).where(" AND ".join(f"__k{i} IS NOT NULL" for i in range(n)))
-    offers = by_id.unionByName(by_key)
 
     cond = " AND ".join([f"l.__k{i} = r.__k{i}" for i in range(n)] + ["l.__arm = r.__rarm"])
     joined = l.alias("l").join(offers.alias("r"), F.expr(cond), "left")

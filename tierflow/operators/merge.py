@@ -26,6 +26,23 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+MIN_BUCKETS = 8
+
+
+def suggested_buckets(spark: SparkSession, source_path: str, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
+    """Bucket count for a merged table fed from ``source_path``: about one bucket per 256 MB stored.
+
+    A batch rewrites only the buckets its keys fall in, so small batches
+    against a large table touch a small share of it.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = int(fs.getContentSummary(p).getLength())
+    return max(MIN_BUCKETS, -(-size // bytes_per_bucket))
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

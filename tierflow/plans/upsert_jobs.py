@@ -13,9 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.merge import merge_into, read_merged
+from tierflow.operators.merge import merge_into, read_merged, suggested_buckets
 from tierflow.plans import movies
-from tierflow.sources.tables import CATALOG_TITLES, RATING_MERGED, read_source, run_folder, scratch_root
+from tierflow.sources.tables import (
+    CATALOG_TITLES,
+    RATING_MERGED,
+    read_source,
+    run_folder,
+    scratch_root,
+    source_path,
+)
 
 
 def utc_day(name: str) -> Column:
@@ -43,28 +50,36 @@ def merge_by_batches(
     time: str,
     months: int = 3,
     prepare=None,
+    buckets: int = 64,
 ) -> None:
     """Merge ``source`` into the table at ``path`` one batch of landing days at a time, in day order."""
     scratch_root(spark)
     day = utc_day(time)
     for start in batch_bounds(source, time, months):
         batch = source.where((day >= F.lit(start)) & (day < F.add_months(F.lit(start), months)))
-        merge_into(spark, path, prepare(batch) if prepare else batch, keys, order)
+        merge_into(spark, path, prepare(batch) if prepare else batch, keys, order, buckets)
 
 
-def catalog_upsert_into(spark: SparkSession, titles: DataFrame, path: str, months: int = 3) -> DataFrame:
+def catalog_upsert_into(
+    spark: SparkSession, titles: DataFrame, path: str, months: int = 3, buckets: int = 64
+) -> DataFrame:
     """Merge catalogue deliveries into the table at ``path`` keyed by id, keeping each id's latest version."""
-    merge_by_batches(spark, titles, path, ["id"], latest_version_order(titles.columns), "landed_at", months)
+    merge_by_batches(
+        spark, titles, path, ["id"], latest_version_order(titles.columns), "landed_at", months, buckets=buckets
+    )
     return read_merged(spark, path, titles.schema)
 
 
 def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue titles merged by landing day into a table keyed by id, latest version per id."""
     titles = read_source(spark, root, CATALOG_TITLES)
-    return catalog_upsert_into(spark, titles, run_folder(spark, "catalog_upsert"), 3)
+    buckets = suggested_buckets(spark, source_path(root, CATALOG_TITLES))
+    return catalog_upsert_into(spark, titles, run_folder(spark, "catalog_upsert"), 3, buckets)
 
 
-def silver_ratings_into(spark: SparkSession, merged: DataFrame, path: str, months: int = 3) -> DataFrame:
+def silver_ratings_into(
+    spark: SparkSession, merged: DataFrame, path: str, months: int = 3, buckets: int = 64
+) -> DataFrame:
     """Clean each landed batch of listings and merge it into the silver ratings table at ``path``."""
     typed = movies.typed_rating_listings(merged)
 
@@ -73,7 +88,7 @@ def silver_ratings_into(spark: SparkSession, merged: DataFrame, path: str, month
 
     merge_by_batches(
         spark, typed.select(*movies.SILVER_RATING_COLUMNS, "landedAt"), path,
-        ["titleNorm", "releaseYear"], movies.rating_order(), "landedAt", months, prepare,
+        ["titleNorm", "releaseYear"], movies.rating_order(), "landedAt", months, prepare, buckets,
     )
     schema = typed.select(*movies.SILVER_RATING_COLUMNS).schema
     return read_merged(spark, path, schema)
@@ -82,4 +97,5 @@ def silver_ratings_into(spark: SparkSession, merged: DataFrame, path: str, month
 def silver_ratings_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Silver ratings refreshed by merging each batch of newly landed listings instead of rebuilding."""
     merged = read_source(spark, root, RATING_MERGED)
-    return silver_ratings_into(spark, merged, run_folder(spark, "silver_ratings_incremental"), 3)
+    buckets = suggested_buckets(spark, source_path(root, RATING_MERGED))
+    return silver_ratings_into(spark, merged, run_folder(spark, "silver_ratings_incremental"), 3, buckets)
