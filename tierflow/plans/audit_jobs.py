@@ -33,6 +33,7 @@ from tierflow.sources.tables import (
     Warehouse,
     read_source,
     run_folder,
+    scratch_root,
 )
 
 MATCH_CASES = (
@@ -131,18 +132,23 @@ def unmatched_ratings_frame(catalog: DataFrame, ratings: DataFrame) -> DataFrame
     )
 
 
-def _catalog_ratings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return catalog_plan(spark, root), ratings_plan(spark, root)
+def _catalog_ratings(spark: SparkSession, root: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Silver catalogue and ratings; computed once into the checkpoint folder when a job reads them repeatedly."""
+    catalog, ratings = catalog_plan(spark, root), ratings_plan(spark, root)
+    if materialize:
+        scratch_root(spark)
+        catalog, ratings = catalog.checkpoint(), ratings.checkpoint()
+    return catalog, ratings
 
 
 def match_case_census(spark: SparkSession, root: str) -> DataFrame:
     """How the silver catalogue movies matched the ratings site, by match case."""
-    return match_case_census_frame(*_catalog_ratings(spark, root))
+    return match_case_census_frame(*_catalog_ratings(spark, root, materialize=True))
 
 
 def id_fallback_misses(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue movies whose id found no partner although a title-and-year match exists."""
-    return id_fallback_misses_frame(*_catalog_ratings(spark, root))
+    return id_fallback_misses_frame(*_catalog_ratings(spark, root, materialize=True))
 
 
 def id_fan_out(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +163,7 @@ def score_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Per folder year, silver ratings rows that no catalogue movie was paired with."""
-    return unmatched_ratings_frame(*_catalog_ratings(spark, root))
+    return unmatched_ratings_frame(*_catalog_ratings(spark, root, materialize=True))
 
 
 def dedup_losers_frame(titles: DataFrame) -> DataFrame:
@@ -231,21 +237,25 @@ def quarantine_rejects(spark: SparkSession, root: str, warehouse: str | None = N
 
 
 def duplicate_row_audit_frame(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, distinct rows (NULL equal to NULL) and repeats of each table."""
-    parts = []
-    for name, df in tables.items():
-        parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.lit(0).alias("distinct_rows")))
-        parts.append(
-            df.distinct().agg(F.lit(name).alias("table_name"), F.lit(0).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    """Rows, distinct rows (NULL equal to NULL) and repeats of each table, one scan per table.
+
+    Grouping by every column gives one row per distinct row with its copies;
+    summing the copies gives the row count in the same pass.
+    """
+    parts = [
+        df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
         )
+        for name, df in tables.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (
-        out.groupBy("table_name")
-        .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("distinct_rows").cast("bigint").alias("distinct_rows"))
-        .withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
-    )
+    return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
 
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
