@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +94,7 @@ def load_bronze(
     loaded_at: datetime | None = None,
 ) -> dict[str, DataFrame]:
     """Load the five bronze tables of a landing and return them as stored."""
-    when = loaded_at or datetime.utcnow()
+    when = loaded_at or datetime.now(timezone.utc)
     return {
         TITLES_RAW: bronze_file(spark, landing.titles, warehouse, TITLES_RAW, "catalog_titles", when),
         CREDITS_RAW: bronze_file(spark, landing.credits, warehouse, CREDITS_RAW, "catalog_credits", when),
