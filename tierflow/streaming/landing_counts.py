@@ -11,7 +11,8 @@ earlier while rows stream in, so lateness is kept in state per folder year:
 
 After each micro-batch the folder years it touched are re-emitted in full
 and replace their partition of the output table, so a replayed batch writes
-the same rows again.
+the same rows again. The number of state partitions is fixed by
+``spark.sql.shuffle.partitions`` when the stream first starts.
 """
 
 from __future__ import annotations
