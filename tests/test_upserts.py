@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tierflow.operators.dedup import keep_best
 from tierflow.operators.merge import merge_into, read_merged
 from tierflow.plans import movie_jobs
@@ -50,3 +52,13 @@ def test_silver_ratings_incremental_equals_rebuild(spark, odd_root, tmp_path):
     merged = read_source(spark, odd_root, "rating_merged")
     got = _bag(up.silver_ratings_into(spark, merged, str(tmp_path / "s"), months=6))
     assert got == _bag(movie_jobs.ratings_plan(spark, odd_root))
+
+
+def test_replayed_or_older_batches_rewrite_nothing(spark, small_root, tmp_path):
+    titles = read_source(spark, small_root, "catalog_titles")
+    path = str(tmp_path / "t")
+    order = up.latest_version_order(titles.columns)
+    assert merge_into(spark, path, titles, ["id"], order, buckets=8) > 0
+    assert merge_into(spark, path, titles, ["id"], order, buckets=8) == 0
+    older = titles.withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 1000 DAYS"))
+    assert merge_into(spark, path, older, ["id"], order, buckets=8) == 0

@@ -2,9 +2,9 @@
 
 The stored table is partitioned by a hash bucket of the key. A batch reads
 only the buckets it touches (partition pruning), picks the best row per key
-among the stored and arriving rows, and overwrites only those buckets
-(dynamic partition overwrite). Buckets without arriving keys are never
-rewritten. The merge is a max under a total order, so applying the same
+among the stored and arriving rows, and overwrites only the buckets where an
+arriving row won (dynamic partition overwrite). Buckets whose rows all stay
+are never rewritten. The merge is a max under a total order, so applying the same
 batch again, or the same rows in other batches, gives the same table.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tierflow.operators.dedup import keep_best
 
 BUCKET = "__bucket"
+SOURCE = "__arriving"
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -63,21 +64,36 @@ def merge_into(
     keys: Sequence[str],
     order: Sequence[Column],
     buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the table at ``path``: per key, the first row under ``order`` wins."""
-    arriving = batch.withColumn(BUCKET, key_bucket(keys, buckets))
+) -> int:
+    """Merge ``batch`` into the table at ``path``: per key, the first row under ``order`` wins.
+
+    Only buckets where an arriving row wins are rewritten; on a tie the stored
+    row stays, so replaying a batch, or a batch of older versions, rewrites
+    nothing. Returns the number of rewritten buckets.
+    """
+    arriving = batch.withColumn(BUCKET, key_bucket(keys, buckets)).withColumn(SOURCE, F.lit(1))
     if _table_exists(spark, path):
         touched = arriving.select(BUCKET).distinct()
-        stored = spark.read.schema(arriving.schema).parquet(path).join(touched, BUCKET, "left_semi")
+        stored = (
+            spark.read.schema(arriving.drop(SOURCE).schema)
+            .parquet(path)
+            .join(touched, BUCKET, "left_semi")
+            .withColumn(SOURCE, F.lit(0))
+        )
         candidates = stored.unionByName(arriving)
     else:
         candidates = arriving
     # Materialise before writing: the write replaces files this plan reads.
-    merged = keep_best(candidates, [*keys], order).checkpoint()
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    merged = keep_best(candidates, [*keys], [*order, F.col(SOURCE).asc()]).checkpoint()
+    changed = merged.where(F.col(SOURCE) == 1).select(BUCKET).distinct()
+    out = merged.join(changed, BUCKET, "left_semi").drop(SOURCE)
+    rewritten = changed.count()
+    if rewritten:
+        (
+            out.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+    return rewritten
