@@ -167,6 +167,7 @@ def test_long_chain_converges(spark):
 
 @pytest.mark.parametrize("hot_share", [0.34])
 def test_hot_title_joins_all_its_people(spark, hot_share):
+    # Made-up credits: one hot title shared by many people, and 200 single-person titles.
     rows = [(str(i), "hot") for i in range(int(300 * hot_share))] + [(str(1000 + i), f"t{i}") for i in range(200)]
     df = spark.createDataFrame(rows, "person_id string, id string")
     got = est.crew_components_frame(df).collect()

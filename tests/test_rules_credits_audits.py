@@ -52,6 +52,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_root, job, statement, orde
 def test_typed_casts_strict_mode_fails_on_bad_text(spark):
     from pyspark.errors import PySparkException
 
+    # Made-up rows: one castable, one with a year written as a decimal.
     rows = [("a", "2019", "7.5", "1.0", "2.0"), ("b", "2019.0", "7.5", "1.0", "2.0")]
     df = spark.createDataFrame(rows, "id string, release_year string, imdb_score string, tmdb_popularity string, tmdb_score string")
     assert rules.typed_casts_frame(df).where("id = 'b'").first()["release_year"] is None

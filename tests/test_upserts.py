@@ -37,6 +37,7 @@ def test_reapplying_a_batch_changes_nothing(spark, small_root, tmp_path):
 def test_older_version_arriving_later_changes_nothing(spark, tmp_path):
     from datetime import datetime
 
+    # Made-up rows: a newer version lands first, then an older one and a new id.
     schema = "id string, v string, landed_at timestamp"
     new = spark.createDataFrame([("a", "new", datetime(2025, 1, 2))], schema)
     old = spark.createDataFrame([("a", "old", datetime(2025, 1, 1)), ("b", "x", datetime(2025, 1, 1))], schema)
