@@ -146,11 +146,13 @@ def silver_catalog(titles: DataFrame, credits: DataFrame, with_description: bool
     movies = typed_catalog_movies(titles)
     if not with_description:
         movies = movies.withColumn(TIE_TEXT, F.lit(None).cast("string"))
-    with_director = movies.join(
+    # The winner order does not involve the director, so deduplicate first and
+    # join only the winners to the director lookup.
+    best = keep_best(movies, ["titleNorm", "releaseYear"], catalog_order(movies.columns, with_description))
+    with_director = best.join(
         director_lookup(credits).select(F.col("id").alias("netflixId"), "director"), "netflixId", "left"
     )
-    best = keep_best(with_director, ["titleNorm", "releaseYear"], catalog_order(movies.columns, with_description))
-    return best.select(*SILVER_CATALOG_COLUMNS)
+    return with_director.select(*SILVER_CATALOG_COLUMNS)
 
 
 def typed_rating_listings(merged: DataFrame, years: Sequence[int] = RATING_YEARS) -> DataFrame:
