@@ -40,9 +40,20 @@ def blank_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def cast_columns(df: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Replace each named column by its parsed value (NULL where the text does not fit)."""
-    return df.withColumns({name: rule(name) for name, rule in rules.items()})
+def cast_columns(df: DataFrame, rules: Mapping[str, Callable[[str], Column]], strict: bool = False) -> DataFrame:
+    """Replace each named column by its parsed value.
+
+    By default text that does not fit becomes NULL. With ``strict`` the job
+    fails on the first value that is neither NULL, blank nor parseable.
+    """
+    cols = {}
+    for name, rule in rules.items():
+        value = rule(name)
+        if strict:
+            bad = F.col(name).isNotNull() & (F.trim(F.col(name)) != "") & value.isNull()
+            value = F.when(bad, F.raise_error(F.concat(F.lit(f"{name}: cannot parse "), F.col(name)))).otherwise(value)
+        cols[name] = value
+    return df.withColumns(cols)
 
 
 def derive_optional(

@@ -25,6 +25,7 @@ from tierflow.functions.parse import (
 from tierflow.functions.sql import Sql
 from tierflow.functions.text import blank_to_null_sql, is_kept_title, match_key, strip_rank_prefix_sql
 from tierflow.operators.frame import blank_to_null as blank_to_null_frame
+from tierflow.operators.frame import cast_columns
 from tierflow.sources.tables import (
     CATALOG_TITLES,
     RATING_DETAILS,
@@ -128,17 +129,7 @@ def typed_casts_frame(titles: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict`` the job fails on the first filled value that does not fit.
     """
-    cols = [F.col("id")]
-    for name, rule in TYPED_COLUMNS.items():
-        value = rule(name)
-        if strict:
-            filled = F.trim(F.col(name)) != ""
-            value = F.when(
-                filled & value.isNull(),
-                F.raise_error(F.concat(F.lit(f"{name}: cannot cast "), F.col(name))),
-            ).otherwise(value)
-        cols.append(value.alias(name))
-    return titles.select(*cols)
+    return cast_columns(titles, TYPED_COLUMNS, strict).select("id", *TYPED_COLUMNS)
 
 
 def typed_casts(spark: SparkSession, root: str) -> DataFrame:

@@ -131,7 +131,8 @@ class Warehouse:
         if info is None:
             raise FileNotFoundError(f"table {layer}.{table} does not exist")
         schema = StructType.fromJson(info["schema"])
-        return spark.read.schema(schema).parquet(f"{self.table_dir(layer, table)}/{info['version']}")
+        fmt = info.get("format", "parquet")
+        return spark.read.schema(schema).format(fmt).load(f"{self.table_dir(layer, table)}/{info['version']}")
 
     def overwrite(
         self,
@@ -140,6 +141,7 @@ class Warehouse:
         table: str,
         replace_schema: bool = False,
         files: int | None = None,
+        format: str = "parquet",
     ) -> DataFrame:
         """Replace a table's rows, creating the layer if missing.
 
@@ -161,11 +163,11 @@ class Warehouse:
                 )
         version = f"v-{uuid.uuid4().hex}"
         out = df.repartition(files) if files else df.hint("rebalance")
-        out.write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/{version}")
+        out.write.mode("errorifexists").format(format).save(f"{self.table_dir(layer, table)}/{version}")
         _write_text(
             spark,
             self._pointer(layer, table),
-            json.dumps({"version": version, "schema": json.loads(df.schema.json())}),
+            json.dumps({"version": version, "format": format, "schema": json.loads(df.schema.json())}),
         )
         return self.read(spark, layer, table)
 
