@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tierflow.plans.movies_sql import CLEAN_CREDITS_SQL, DIRECTOR_LOOKUP_SQL, bigint_text_sql, blank_sql
+from tierflow.plans.movies_sql import CLEAN_CREDITS_SQL, DIRECTOR_LOOKUP_SQL, bigint_text_sql
 
 CAST_SIZES_SQL = f"""
 SELECT id, count(*) AS credit_rows, count(DISTINCT person_id) AS people,
