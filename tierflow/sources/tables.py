@@ -34,13 +34,16 @@ _SCHEMAS: dict[tuple[str, int, int], str] = {}
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one source table; column pruning and filters reach the Parquet reader.
 
-    The schema read from the Parquet footers is remembered per path and
-    modification time, so repeated reads of an unchanged table skip the
-    schema-inference job.
+    For a single-file table the schema read from its footer is remembered per
+    path, modification time and length, so repeated reads of an unchanged
+    file skip the schema-inference job.
     """
     path = source_path(root, name)
     jvm, fs, hpath = _jvm_fs(spark, path)
     status = fs.getFileStatus(hpath)
+    if not status.isFile():
+        # A folder's modification time is not kept by every store: infer every time.
+        return spark.read.parquet(path)
     key = (path, int(status.getModificationTime()), int(status.getLen()))
     if key not in _SCHEMAS:
         _SCHEMAS[key] = spark.read.parquet(path).schema.json()
