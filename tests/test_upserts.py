@@ -63,3 +63,11 @@ def test_replayed_or_older_batches_rewrite_nothing(spark, small_root, tmp_path):
     assert merge_into(spark, path, titles, ["id"], order, buckets=8) == 0
     older = titles.withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 1000 DAYS"))
     assert merge_into(spark, path, older, ["id"], order, buckets=8) == 0
+
+
+def test_merge_jobs_match_reference_sql(spark, odd_root):
+    from oracle import assert_same_rows
+    from tierflow.plans import upserts_sql
+
+    assert_same_rows(up.catalog_upsert(spark, odd_root), odd_root, upserts_sql.CATALOG_UPSERT_SQL)
+    assert_same_rows(up.silver_ratings_incremental(spark, odd_root), odd_root, upserts_sql.SILVER_RATINGS_INCREMENTAL_SQL)
