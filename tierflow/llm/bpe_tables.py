@@ -145,7 +145,7 @@ class WordCache(dict):
     become the older ones; an older word that comes again counts as new. So frequent words stay.
     """
 
-    def __init__(self, work: Callable, most: int = 300_000):
+    def __init__(self, work: Callable, most: int = 200_000):
         super().__init__()
         self.work, self.most, self.older = work, most, {}
 
