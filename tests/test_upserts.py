@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.dedup import keep_best
-from tierflow.operators.merge import merge_into, read_merged
+from tierflow.operators.merge import add_batch, compact, merge_into, read_merged
 from tierflow.plans import movie_jobs
 from tierflow.plans import upsert_jobs as up
 from tierflow.sources.tables import read_source
@@ -20,18 +21,17 @@ def _bag(df):
 def test_catalog_upsert_equals_latest_version(spark, small_root, tmp_path):
     titles = read_source(spark, small_root, "catalog_titles")
     expected = _bag(keep_best(titles, ["id"], up.latest_version_order(titles.columns)))
-    assert _bag(up.catalog_upsert_into(spark, titles, str(tmp_path / "q"), months=3)) == expected
-    assert _bag(up.catalog_upsert_into(spark, titles, str(tmp_path / "y"), months=12)) == expected
+    assert _bag(up.catalog_upsert_into(spark, titles, str(tmp_path / "q"))) == expected
 
 
 def test_reapplying_a_batch_changes_nothing(spark, small_root, tmp_path):
     titles = read_source(spark, small_root, "catalog_titles")
     path = str(tmp_path / "t")
     order = up.latest_version_order(titles.columns)
-    merge_into(spark, path, titles, ["id"], order, buckets=8)
-    once = _bag(read_merged(spark, path, titles.schema))
-    merge_into(spark, path, titles, ["id"], order, buckets=8)
-    assert _bag(read_merged(spark, path, titles.schema)) == once
+    merge_into(spark, path, titles, ["id"], order)
+    once = _bag(read_merged(spark, path, titles.schema, ["id"], order))
+    merge_into(spark, path, titles, ["id"], order)
+    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == once
 
 
 def test_older_version_arriving_later_changes_nothing(spark, tmp_path):
@@ -43,15 +43,15 @@ def test_older_version_arriving_later_changes_nothing(spark, tmp_path):
     old = spark.createDataFrame([("a", "old", datetime(2025, 1, 1)), ("b", "x", datetime(2025, 1, 1))], schema)
     path = str(tmp_path / "t")
     order = up.latest_version_order(new.columns)
-    merge_into(spark, path, new, ["id"], order, buckets=4)
-    merge_into(spark, path, old, ["id"], order, buckets=4)
-    got = {r["id"]: r["v"] for r in read_merged(spark, path, new.schema).collect()}
+    merge_into(spark, path, new, ["id"], order)
+    merge_into(spark, path, old, ["id"], order)
+    got = {r["id"]: r["v"] for r in read_merged(spark, path, new.schema, ["id"], order).collect()}
     assert got == {"a": "new", "b": "x"}
 
 
 def test_silver_ratings_incremental_equals_rebuild(spark, odd_root, tmp_path):
     merged = read_source(spark, odd_root, "rating_merged")
-    got = _bag(up.silver_ratings_into(spark, merged, str(tmp_path / "s"), months=6))
+    got = _bag(up.silver_ratings_into(spark, merged, str(tmp_path / "s")))
     assert got == _bag(movie_jobs.ratings_plan(spark, odd_root))
 
 
@@ -59,10 +59,10 @@ def test_replayed_or_older_batches_rewrite_nothing(spark, small_root, tmp_path):
     titles = read_source(spark, small_root, "catalog_titles")
     path = str(tmp_path / "t")
     order = up.latest_version_order(titles.columns)
-    assert merge_into(spark, path, titles, ["id"], order, buckets=8) > 0
-    assert merge_into(spark, path, titles, ["id"], order, buckets=8) == 0
+    assert merge_into(spark, path, titles, ["id"], order) > 0
+    assert merge_into(spark, path, titles, ["id"], order) == 0
     older = titles.withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 1000 DAYS"))
-    assert merge_into(spark, path, older, ["id"], order, buckets=8) == 0
+    assert merge_into(spark, path, older, ["id"], order) == 0
 
 
 def test_merge_jobs_match_reference_sql(spark, odd_root):
@@ -71,3 +71,23 @@ def test_merge_jobs_match_reference_sql(spark, odd_root):
 
     assert_same_rows(up.catalog_upsert(spark, odd_root), odd_root, upserts_sql.CATALOG_UPSERT_SQL)
     assert_same_rows(up.silver_ratings_incremental(spark, odd_root), odd_root, upserts_sql.SILVER_RATINGS_INCREMENTAL_SQL)
+
+
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, small_root, tmp_path):
+    titles = read_source(spark, small_root, "catalog_titles")
+    path, order = str(tmp_path / "t"), up.latest_version_order(titles.columns)
+    half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    add_batch(spark, path, titles.where(half), ["id"], order, "first")
+    before = _bag(read_merged(spark, path, titles.schema, ["id"], order))
+    files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("part-*")}
+    broken = titles.withColumn("title", F.when(half, F.col("title")).otherwise(F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        add_batch(spark, path, broken, ["id"], order, "second")
+    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == before
+    for _ in range(2):
+        add_batch(spark, path, titles, ["id"], order, "second")
+    whole = _bag(keep_best(titles, ["id"], order))
+    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == whole
+    assert all(f.stat().st_mtime_ns == changed for f, changed in files.items())
+    compact(spark, path, titles.schema, ["id"], order)
+    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == whole

@@ -66,7 +66,8 @@ def duration_minutes_sql(x: str) -> Sql:
     p = literal(DURATION)
     first = f"try_cast(regexp_extract({t}, {p}, 1) AS BIGINT)"
     unit = f"regexp_extract({t}, {p}, 2)"
-    extra = f"coalesce(try_cast(nullif(regexp_extract({t}, {p}, 4), '') AS BIGINT), 0)"
+    more = f"regexp_extract({t}, {p}, 4)"
+    extra = f"CASE WHEN {more} = '' THEN 0 ELSE try_cast({more} AS BIGINT) END"
     minutes = f"CASE WHEN startswith({unit}, 'h') THEN try_add(try_multiply({first}, 60), {extra}) ELSE {first} END"
     return Sql(f"CASE WHEN {t} RLIKE {p} THEN try_cast({minutes} AS INT) END")
 

@@ -34,23 +34,23 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest seed of its connected component.
 
     ``nodes`` has columns ``node`` (any orderable type, unique) and ``seed``
     (orderable, unique among non-NULL values, NULL for helper nodes).
     ``edges`` has ``src`` and ``dst`` of the node type and is read as
     undirected. Returns ``(node, label)``; helper nodes in a component
-    without any seed get a NULL label. ``max_rounds`` only guards against a
-    non-converging input: reaching it raises instead of returning a partial
-    answer.
+    without any seed get a NULL label. Labels only ever get smaller, so the
+    rounds come to an end.
     """
     spark = nodes.sparkSession
     scratch_root(spark)
     adj = _undirected(edges).checkpoint()
-    owners = nodes.where(F.col("seed").isNotNull()).select(F.col("seed").alias("owner_seed"), F.col("node").alias("owner"))
     labels = nodes.select("node", F.col("seed").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    # From the stored labels, so that no round reads the source again.
+    owners = labels.where(F.col("label").isNotNull()).select(F.col("label").alias("owner_seed"), F.col("node").alias("owner"))
+    while True:
         sent = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("prev")
         )
@@ -74,7 +74,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped.drop("prev")
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame, nodes: DataFrame) -> DataFrame:

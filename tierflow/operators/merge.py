@@ -1,99 +1,90 @@
 """Keyed merges into a stored table: keep each key's best version.
 
-The stored table is partitioned by a hash bucket of the key. A batch reads
-only the buckets it touches (partition pruning), picks the best row per key
-among the stored and arriving rows, and overwrites only the buckets where an
-arriving row won (dynamic partition overwrite). Buckets whose rows all stay
-are never rewritten. The merge is a max under a total order, so applying the same
-batch again, or the same rows in other batches, gives the same table.
+The table is a list of batches, each a folder of Parquet files that is written
+once. A merge adds the rows of the new batch and then publishes the list, which
+is one small file that is replaced at once. A stop before that leaves the table
+as it was. Stored files are never rewritten, so unchanged keys aren't either.
+
+Reading picks the best row of each key under a total order. The result doesn't
+depend on how rows were dealt out to batches, on their order, or on whether a
+batch was added twice. ``compact`` rewrites a table that has many batches as one.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tierflow.operators.dedup import keep_best
+from tierflow.sources.tables import read_text, write_text
 
-BUCKET = "__bucket"
-SOURCE = "__arriving"
+STORED = "__stored"
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Stable bucket of a key (NULL key values hash like any other value)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _batches(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folder of each published batch, by the name of the batch."""
+    return json.loads(read_text(spark, f"{path}/_batches") or "{}")
 
 
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MIN_BUCKETS = 8
+def _publish(spark: SparkSession, path: str, batches: dict[str, str]) -> None:
+    write_text(spark, f"{path}/_batches", json.dumps(batches))
 
 
-def suggested_buckets(spark: SparkSession, source_path: str, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
-    """Bucket count for a merged table fed from ``source_path``: about one bucket per 256 MB stored.
+def read_merged(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The merged table: for each key, the first row under ``order``. NULL is a key value like others."""
+    folders = [f"{path}/{folder}" for folder in _batches(spark, path).values()]
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return keep_best(rows, keys, order)
 
-    A batch rewrites only the buckets its keys fall in, so small batches
-    against a large table touch a small share of it.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(source_path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = int(fs.getContentSummary(p).getLength())
-    return max(MIN_BUCKETS, -(-size // bytes_per_bucket))
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The merged table without its bucket column."""
-    full = StructType([*schema.fields, StructField(BUCKET, IntegerType())])
-    return spark.read.schema(full).parquet(path).drop(BUCKET)
-
-
-def merge_into(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    buckets: int = 64,
-) -> int:
-    """Merge ``batch`` into the table at ``path``: per key, the first row under ``order`` wins.
-
-    Only buckets where an arriving row wins are rewritten; on a tie the stored
-    row stays, so replaying a batch, or a batch of older versions, rewrites
-    nothing. Returns the number of rewritten buckets.
+
+def add_batch(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> None:
+    """Add the best rows of ``batch`` without reading the table. A batch of the same name is replaced."""
+    folder = f"batch-{uuid4().hex}"
+    keep_best(batch, keys, order).write.parquet(f"{path}/{folder}")
+    _publish(spark, path, _batches(spark, path) | {name: folder})
+
+
+def add_batches(
+    spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], batch: Column
+) -> None:
+    """Add many batches with one job: ``batch`` names the one that a row belongs to, and must not be NULL."""
+    folder = f"batches-{uuid4().hex}"
+    named = rows.withColumn("__batch", batch.cast("string"))
+    best = keep_best(named, ["__batch", *keys], order)
+    best.hint("rebalance", "__batch").write.partitionBy("__batch").parquet(f"{path}/{folder}")
+    written = spark.read.parquet(f"{path}/{folder}").select(F.col("__batch").cast("string")).distinct() if rows.take(1) else None
+    names = sorted(r[0] for r in written.collect()) if written else []
+    _publish(spark, path, _batches(spark, path) | {name: f"{folder}/__batch={name}" for name in names})
+
+
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> int:
+    """Add those rows of ``batch`` that win against the stored row of their key; return how many.
+
+    On a tie the stored row stays, so a replayed batch or older versions add
+    nothing. Reads the stored rows of the batch's keys, which ``add_batch``
+    does without.
     """
-    arriving = batch.withColumn(BUCKET, key_bucket(keys, buckets)).withColumn(SOURCE, F.lit(1))
-    if _table_exists(spark, path):
-        touched = arriving.select(BUCKET).distinct()
-        stored = (
-            spark.read.schema(arriving.drop(SOURCE).schema)
-            .parquet(path)
-            .join(touched, BUCKET, "left_semi")
-            .withColumn(SOURCE, F.lit(0))
-        )
-        candidates = stored.unionByName(arriving)
-    else:
-        candidates = arriving
-    # Materialise before writing: the write replaces files this plan reads.
-    merged = keep_best(candidates, [*keys], [*order, F.col(SOURCE).asc()]).checkpoint()
-    changed = merged.where(F.col(SOURCE) == 1).select(BUCKET).distinct()
-    out = merged.join(changed, BUCKET, "left_semi").drop(SOURCE)
-    rewritten = changed.count()
-    if rewritten:
-        (
-            out.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    return rewritten
+    arriving = keep_best(batch, keys, order).withColumn(STORED, F.lit(0))
+    asked = batch.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    same_key = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    stored = read_merged(spark, path, batch.schema, keys, order).join(asked, same_key, "left_semi")
+    both = stored.withColumn(STORED, F.lit(1)).unionByName(arriving)
+    winners = keep_best(both, keys, [*order, F.col(STORED).desc()]).where(F.col(STORED) == 0).drop(STORED)
+    folder = f"batch-{uuid4().hex}"
+    winners.write.parquet(f"{path}/{folder}")
+    added = spark.read.schema(batch.schema).parquet(f"{path}/{folder}").count()
+    if added:
+        _publish(spark, path, _batches(spark, path) | {folder: folder})
+    return added
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[Column]) -> None:
+    """Rewrite the table as one batch. Files of earlier batches stay for readers that began before."""
+    folder = f"batch-{uuid4().hex}"
+    read_merged(spark, path, schema, keys, order).write.parquet(f"{path}/{folder}")
+    _publish(spark, path, {folder: folder})

@@ -100,9 +100,9 @@ def score_disagreement_frame(catalog: DataFrame, ratings: DataFrame) -> DataFram
     """Paired movies whose catalogue score and ratings-site rating differ by one point or more."""
     paired = movies.pair_catalog_ratings(catalog, ratings)
     diff = F.col("r_imdbRating") - F.col("imdbScore")
-    return paired.where(
-        F.col("imdbScore").isNotNull() & F.col("r_imdbRating").isNotNull() & (F.abs(diff) >= 1.0)
-    ).select(
+    # As decimals: 8.2 and 7.2 are a little less than one apart as doubles.
+    apart = F.abs(F.col("r_imdbRating").cast("decimal(20,9)") - F.col("imdbScore").cast("decimal(20,9)")) >= 1
+    return paired.where(apart).select(
         "netflixId",
         F.col("r_imdbId").alias("imdbId"),
         F.col("imdbScore").alias("catalog_score"),
@@ -134,7 +134,7 @@ def unmatched_ratings_frame(catalog: DataFrame, ratings: DataFrame) -> DataFrame
 
 def _catalog_ratings(spark: SparkSession, root: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Silver catalogue and ratings; computed once into the checkpoint folder when a job reads them repeatedly."""
-    catalog, ratings = catalog_plan(spark, root), ratings_plan(spark, root)
+    catalog, ratings = catalog_plan(spark, root, with_director=False), ratings_plan(spark, root)
     if materialize:
         scratch_root(spark)
         catalog, ratings = catalog.checkpoint(), ratings.checkpoint()
@@ -388,7 +388,7 @@ def pipeline_funnel_frame(titles: DataFrame, credits: DataFrame, merged: DataFra
         F.count(F.when(is_movie, 1)).alias("movies"),
         F.count(F.when(is_movie & kept, 1)).alias("usable_titles"),
     )
-    catalog = movies.silver_catalog(titles, credits, with_description=False)
+    catalog = movies.silver_catalog(titles, None, with_description=False)
     unified = movies.silver_unified(catalog, movies.silver_ratings(merged))
     parts = [
         steps.select(F.expr("stack(3, 1, 'raw_rows', raw_rows, 2, 'movies', movies, 3, 'usable_titles', usable_titles)")),
@@ -465,11 +465,14 @@ def parse_failure_audit_frame(tables: Mapping[str, DataFrame], top: int = 5) ->
         .agg(F.sort_array(F.collect_list(F.struct("pos", "raw"))).alias("tops"))
         .select("table_name", "column_name", F.transform("tops", lambda s: s["raw"]).alias("top_failures"))
     )
-    return totals.join(tops, ["table_name", "column_name"], "left").select(
+    # An empty table still has its rows in the report.
+    checks = values.sparkSession.createDataFrame([c[:2] for c in PARSE_CHECKS], "table_name string, column_name string")
+    found = totals.join(tops, ["table_name", "column_name"], "left")
+    return checks.join(found, ["table_name", "column_name"], "left").select(
         "table_name",
         "column_name",
-        "filled",
-        "failed",
+        F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"),
+        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
         F.coalesce(F.col("top_failures"), F.array().cast("array<string>")).alias("top_failures"),
     )
 

@@ -57,7 +57,7 @@ FROM ({SILVER_RATINGS_SQL}) WHERE imdbId IS NOT NULL AND imdbId <> '' GROUP BY i
 SCORE_DISAGREEMENT_SQL = f"""
 SELECT netflixId, r_imdbId AS imdbId, imdbScore AS catalog_score, r_imdbRating AS site_rating,
        r_imdbRating - imdbScore AS diff
-FROM ({PAIRED_SQL}) WHERE imdbScore IS NOT NULL AND r_imdbRating IS NOT NULL AND abs(r_imdbRating - imdbScore) >= 1.0
+FROM ({PAIRED_SQL}) WHERE imdbScore IS NOT NULL AND r_imdbRating IS NOT NULL AND abs(r_imdbRating::DECIMAL(20,9) - imdbScore::DECIMAL(20,9)) >= 1
 """
 
 UNMATCHED_RATINGS_SQL = f"""

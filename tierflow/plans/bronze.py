@@ -60,7 +60,9 @@ def bronze_file_frame(spark: SparkSession, path: str, source: str, loaded_at: da
     """One CSV file as raw text with safe column names and lineage."""
     df = read_raw_csv(spark, path)
     header = read_header(spark, path)
-    df = df.toDF(*sanitize_names(header if len(header) == len(df.columns) else df.columns))
+    if len(header) != len(df.columns):
+        raise ValueError(f"{path} has {len(header)} header names for {len(df.columns)} columns")
+    df = df.toDF(*sanitize_names(header))
     return add_lineage(df, source, loaded_at)
 
 

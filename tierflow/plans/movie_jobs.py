@@ -21,30 +21,22 @@ from tierflow.sources.tables import (
 )
 
 
-def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        read_source(spark, root, CATALOG_TITLES),
-        read_source(spark, root, CATALOG_CREDITS),
-        read_source(spark, root, RATING_MERGED),
-    )
-
-
-def catalog_plan(spark: SparkSession, root: str, with_description: bool = False) -> DataFrame:
-    """Silver catalogue movies; the description is only read when asked for."""
-    titles, credits, _ = _sources(spark, root)
-    return movies.silver_catalog(titles, credits, with_description)
+def catalog_plan(spark: SparkSession, root: str, with_description: bool = False, with_director: bool = True) -> DataFrame:
+    """Silver catalogue movies; descriptions and credits are only read when asked for."""
+    credits = read_source(spark, root, CATALOG_CREDITS) if with_director else None
+    return movies.silver_catalog(read_source(spark, root, CATALOG_TITLES), credits, with_description)
 
 
 def ratings_plan(spark: SparkSession, root: str) -> DataFrame:
     return movies.silver_ratings(read_source(spark, root, RATING_MERGED))
 
 
-def unified_plan(spark: SparkSession, root: str) -> DataFrame:
-    return movies.silver_unified(catalog_plan(spark, root), ratings_plan(spark, root))
+def unified_plan(spark: SparkSession, root: str, with_director: bool = True) -> DataFrame:
+    return movies.silver_unified(catalog_plan(spark, root, with_director=with_director), ratings_plan(spark, root))
 
 
-def gold_plan(spark: SparkSession, root: str) -> DataFrame:
-    return movies.gold_model(unified_plan(spark, root))
+def gold_plan(spark: SparkSession, root: str, with_director: bool = True) -> DataFrame:
+    return movies.gold_model(unified_plan(spark, root, with_director))
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
@@ -76,7 +68,7 @@ def gold_movies(spark: SparkSession, root: str, warehouse: str | None = None) ->
 
 
 def titles_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.titles_per_year(gold_plan(spark, root))
+    return reports.titles_per_year(gold_plan(spark, root, with_director=False))
 
 
 def top_directors(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +76,7 @@ def top_directors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def certification_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    return reports.certification_frequencies(gold_plan(spark, root))
+    return reports.certification_frequencies(gold_plan(spark, root, with_director=False))
 
 
 def gold_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -96,20 +88,20 @@ def director_decade_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def certification_by_decade(spark: SparkSession, root: str) -> DataFrame:
-    return reports.certification_by_decade(gold_plan(spark, root))
+    return reports.certification_by_decade(gold_plan(spark, root, with_director=False))
 
 
 def runtime_bucket_by_decade(spark: SparkSession, root: str) -> DataFrame:
-    return reports.runtime_bucket_by_decade(gold_plan(spark, root))
+    return reports.runtime_bucket_by_decade(gold_plan(spark, root, with_director=False))
 
 
 def yearly_rating_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_rating_trend(gold_plan(spark, root))
+    return reports.yearly_rating_trend(gold_plan(spark, root, with_director=False))
 
 
 def genre_title_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.genre_title_counts(catalog_plan(spark, root))
+    return reports.genre_title_counts(catalog_plan(spark, root, with_director=False))
 
 
 def country_title_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.country_title_counts(catalog_plan(spark, root))
+    return reports.country_title_counts(catalog_plan(spark, root, with_director=False))

@@ -134,14 +134,15 @@ def catalog_order(columns: Sequence[str], with_text: bool = True) -> list[Column
     return order
 
 
-def silver_catalog(titles: DataFrame, credits: DataFrame, with_description: bool = True) -> DataFrame:
+def silver_catalog(titles: DataFrame, credits: DataFrame | None, with_description: bool = True) -> DataFrame:
     """``silver.catalog_movies``: one cleaned catalogue movie per (titleNorm, releaseYear) with its director.
 
     Without ``with_description`` the description is NULL and never read: rows
     that differ only in their description are otherwise equal, so every other
     column of the result is the same, while scans and shuffles skip the
     longest text of the table. Downstream tables that do not carry the
-    description use this form.
+    description use this form. Without ``credits``, the director is NULL and
+    the credits are not read.
     """
     movies = typed_catalog_movies(titles)
     if not with_description:
@@ -149,6 +150,8 @@ def silver_catalog(titles: DataFrame, credits: DataFrame, with_description: bool
     # The winner order does not involve the director, so deduplicate first and
     # join only the winners to the director lookup.
     best = keep_best(movies, ["titleNorm", "releaseYear"], catalog_order(movies.columns, with_description))
+    if credits is None:
+        return best.withColumn("director", F.lit(None).cast("string")).select(*SILVER_CATALOG_COLUMNS)
     with_director = best.join(
         director_lookup(credits).select(F.col("id").alias("netflixId"), "director"), "netflixId", "left"
     )

@@ -1,9 +1,7 @@
 """Incremental tables: catalogue titles kept at their latest version, silver ratings merged as rows land.
 
-Rows arrive in batches by UTC landing day. Both merges are a maximum under
-a total order, so the final table does not depend on how days are grouped
-into batches; the jobs below group days into calendar quarters, which keeps
-the number of merge jobs small while every row still goes through a merge.
+Each UTC landing day is one batch of the stored table. A backlog of days is
+added with one job; later days are added one by one.
 """
 
 from __future__ import annotations
@@ -13,16 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.merge import merge_into, read_merged, suggested_buckets
+from tierflow.operators.merge import add_batches, read_merged
 from tierflow.plans import movies
-from tierflow.sources.tables import (
-    CATALOG_TITLES,
-    RATING_MERGED,
-    read_source,
-    run_folder,
-    scratch_root,
-    source_path,
-)
+from tierflow.sources.tables import CATALOG_TITLES, RATING_MERGED, read_source, run_folder
 
 
 def utc_day(name: str) -> Column:
@@ -34,68 +25,26 @@ def latest_version_order(columns: Sequence[str], key: str = "id", time: str = "l
     return [F.col(time).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in columns if c not in (key, time)]
 
 
-def batch_bounds(df: DataFrame, time: str, months: int = 3) -> list:
-    """Ordered first days of the ``months``-long calendar periods holding data (a short list)."""
-    day = utc_day(time)
-    period = F.make_date(F.year(day), F.floor((F.month(day) - 1) / months).cast("int") * months + 1, F.lit(1))
-    return [r["p"] for r in df.select(period.alias("p")).where(F.col("p").isNotNull()).distinct().orderBy("p").collect()]
-
-
-def merge_by_batches(
-    spark: SparkSession,
-    source: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    time: str,
-    months: int = 3,
-    prepare=None,
-    buckets: int = 64,
-) -> None:
-    """Merge ``source`` into the table at ``path`` one batch of landing days at a time, in day order."""
-    scratch_root(spark)
-    day = utc_day(time)
-    for start in batch_bounds(source, time, months):
-        batch = source.where((day >= F.lit(start)) & (day < F.add_months(F.lit(start), months)))
-        merge_into(spark, path, prepare(batch) if prepare else batch, keys, order, buckets)
-
-
-def catalog_upsert_into(
-    spark: SparkSession, titles: DataFrame, path: str, months: int = 3, buckets: int = 64
-) -> DataFrame:
+def catalog_upsert_into(spark: SparkSession, titles: DataFrame, path: str) -> DataFrame:
     """Merge catalogue deliveries into the table at ``path`` keyed by id, keeping each id's latest version."""
-    merge_by_batches(
-        spark, titles, path, ["id"], latest_version_order(titles.columns), "landed_at", months, buckets=buckets
-    )
-    return read_merged(spark, path, titles.schema)
+    order = latest_version_order(titles.columns)
+    add_batches(spark, path, titles, ["id"], order, utc_day("landed_at"))
+    return read_merged(spark, path, titles.schema, ["id"], order)
 
 
 def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue titles merged by landing day into a table keyed by id, latest version per id."""
-    titles = read_source(spark, root, CATALOG_TITLES)
-    buckets = suggested_buckets(spark, source_path(root, CATALOG_TITLES))
-    return catalog_upsert_into(spark, titles, run_folder(spark, "catalog_upsert"), 3, buckets)
+    return catalog_upsert_into(spark, read_source(spark, root, CATALOG_TITLES), run_folder(spark, "catalog_upsert"))
 
 
-def silver_ratings_into(
-    spark: SparkSession, merged: DataFrame, path: str, months: int = 3, buckets: int = 64
-) -> DataFrame:
-    """Clean each landed batch of listings and merge it into the silver ratings table at ``path``."""
-    typed = movies.typed_rating_listings(merged)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(*movies.SILVER_RATING_COLUMNS)
-
-    merge_by_batches(
-        spark, typed.select(*movies.SILVER_RATING_COLUMNS, "landedAt"), path,
-        ["titleNorm", "releaseYear"], movies.rating_order(), "landedAt", months, prepare, buckets,
-    )
-    schema = typed.select(*movies.SILVER_RATING_COLUMNS).schema
-    return read_merged(spark, path, schema)
+def silver_ratings_into(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
+    """Clean each landed day of listings and merge it into the silver ratings table at ``path``."""
+    typed = movies.typed_rating_listings(merged).select(*movies.SILVER_RATING_COLUMNS, "landedAt")
+    keys, order = ["titleNorm", "releaseYear"], movies.rating_order()
+    add_batches(spark, path, typed, keys, order, utc_day("landedAt"))
+    return read_merged(spark, path, typed.drop("landedAt").schema, keys, order)
 
 
 def silver_ratings_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Silver ratings refreshed by merging each batch of newly landed listings instead of rebuilding."""
-    merged = read_source(spark, root, RATING_MERGED)
-    buckets = suggested_buckets(spark, source_path(root, RATING_MERGED))
-    return silver_ratings_into(spark, merged, run_folder(spark, "silver_ratings_incremental"), 3, buckets)
+    """Silver ratings refreshed by merging each day of newly landed listings instead of rebuilding."""
+    return silver_ratings_into(spark, read_source(spark, root, RATING_MERGED), run_folder(spark, "silver_ratings_incremental"))

@@ -61,7 +61,7 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small file atomically: write a sibling, then rename it over the target."""
     jvm, fs, target = _jvm_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -83,7 +83,8 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         fs.rename(tmp, target)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     jvm, fs, target = _jvm_fs(spark, path)
     if not fs.exists(target):
         return None
@@ -122,7 +123,7 @@ class Warehouse:
         return f"{self.table_dir(layer, table)}/_current"
 
     def current(self, spark: SparkSession, layer: str, table: str) -> dict | None:
-        text = _read_text(spark, self._pointer(layer, table))
+        text = read_text(spark, self._pointer(layer, table))
         return json.loads(text) if text else None
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
@@ -167,7 +168,7 @@ class Warehouse:
         version = f"v-{uuid.uuid4().hex}"
         out = df.repartition(files) if files else df.hint("rebalance")
         out.write.mode("errorifexists").format(format).save(f"{self.table_dir(layer, table)}/{version}")
-        _write_text(
+        write_text(
             spark,
             self._pointer(layer, table),
             json.dumps({"version": version, "format": format, "schema": json.loads(df.schema.json())}),
@@ -178,12 +179,14 @@ class Warehouse:
 def scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, which also holds intermediate tables.
 
-    Read from the session; only when it is unset (a local run) is a private
-    temporary folder created and registered.
+    Read from the session. Where it is unset, a local run gets a private
+    temporary folder, and a cluster raises ValueError.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="tierflow-checkpoint-")
@@ -215,7 +218,9 @@ __all__ = [
     "Warehouse",
     "local_path",
     "read_source",
+    "read_text",
     "run_folder",
     "scratch_root",
     "source_path",
+    "write_text",
 ]

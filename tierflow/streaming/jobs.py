@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.names import sanitize_names
-from tierflow.operators.merge import merge_into
+from tierflow.operators.merge import add_batch
 from tierflow.sources.csv import CSV_OPTIONS, LINEAGE, YEAR_FOLDER
 
 
@@ -90,13 +90,12 @@ def upsert_stream(
     checkpoint: str,
     keys: Sequence[str],
     order,
-    buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge every micro-batch into the keyed table at ``table_path`` (idempotent, so replays are safe)."""
+    """Merge every micro-batch into the keyed table at ``table_path``. A replayed batch replaces itself."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table_path, batch, keys, order, buckets)
+        add_batch(batch.sparkSession, table_path, batch, keys, order, f"stream-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
