@@ -52,10 +52,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again. A NULL text has no tokens."""
-    vocabulary = queries.default_vocabulary()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe_codec.encode(F.col("text"), vocabulary).alias("token_ids"))
-    restored = bpe_codec.decode(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), restored.alias("restored"))
+    done = bpe_codec.round_trip(F.col("text"), queries.default_vocabulary())
+    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), done.alias("done"))
+    return encoded.select(
+        "doc_id", "lang", "source", F.col("done.ids").alias("token_ids"), F.size("done.ids").alias("n_tokens"),
+        (F.col("done.text") == F.col("text")).alias("restored"),
+    )
 
 
 STAGES = [

@@ -39,11 +39,13 @@ def test_columns_over_odd_rows(spark, odd_texts, library, vocabulary_path):
     vocabulary = read_vocabulary(vocabulary_path)
     ids = bpe_codec.encode(F.col("text"), vocabulary)
     rows = odd_texts.select("text", token_counts.count_tokens(F.col("text"), vocabulary).alias("n"), ids.alias("ids"))
-    rows = rows.withColumn("again", bpe_codec.decode(F.col("ids"), vocabulary)).collect()
+    rows = rows.withColumn("again", bpe_codec.decode(F.col("ids"), vocabulary))
+    rows = rows.withColumn("both", bpe_codec.round_trip(F.col("text"), vocabulary)).collect()
     assert len(rows) == odd_texts.count()
     for row in rows:
         expected = library.encode(row.text or "", add_special_tokens=False).ids
         assert (row.n, row.ids, row.again) == (len(expected), expected, row.text or "")
+        assert (row.both.ids, row.both.text) == (row.ids, row.again)
 
 
 def test_broken_bytes_decode_to_replacement_characters(tools, library):

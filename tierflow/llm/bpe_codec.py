@@ -110,6 +110,18 @@ def _decoder(vocabulary: str) -> Decoder:
     return Decoder(vocabulary)
 
 
+def _encoded(texts: pa.Array, vocabulary: str) -> pa.ListArray:
+    encoder = _encoder(vocabulary)
+    ids = [encoder.encode(t.as_py() or "") for t in texts]
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+
+
+def _decoded(ids: pa.ListArray, vocabulary: str) -> pa.Array:
+    decoder = _decoder(vocabulary)
+    return pa.array([decoder.decode(a.values.to_numpy()) if a.is_valid else None for a in ids], pa.string())
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """The token ids of each whole text as an array of int, without added special tokens.
 
@@ -117,23 +129,23 @@ def encode(text: Column, vocabulary: str) -> Column:
     tokens written out in a text become their own id. NULL and empty texts
     give an empty array.
     """
-
-    @arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.zeros(0, np.int32))
-
-    return token_ids(text)
+    return arrow_udf(lambda texts: _encoded(texts, vocabulary), "array<int>")(text)
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text of each array of token ids; NULL gives NULL, bytes that are not UTF-8 become U+FFFD."""
+    return arrow_udf(lambda arrays: _decoded(arrays, vocabulary), "string")(ids)
+
+
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """A struct of ``ids`` as from ``encode`` and ``text`` as ``decode`` restores it from them.
+
+    For checked encodings: ``decode(encode(text))`` beside ``encode(text)``
+    would encode every text twice.
+    """
 
-    @arrow_udf("string")
-    def texts(arrays: pa.Array) -> pa.Array:
-        decoder = _decoder(vocabulary)
-        return pa.array([decoder.decode(a.values.to_numpy()) if a.is_valid else None for a in arrays], pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["ids", "text"])
 
-    return texts(ids)
+    return arrow_udf(both, "ids array<int>, text string")(text)

@@ -79,14 +79,12 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def document_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document, with digests of its token ids and of the decoded text."""
-    vocabulary = default_vocabulary()
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe_codec.encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe_codec.decode(F.col("ids"), vocabulary))
-    return decoded.select(
+    done = bpe_codec.round_trip(F.col("text"), default_vocabulary())
+    return read_table(spark, root, "documents").select("doc_id", done.alias("done")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.size("done.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("done.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("done.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
