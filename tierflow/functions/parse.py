@@ -22,6 +22,13 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DURATION = rf"^([0-9]+)(m|h({ASCII_WS}*([0-9]+)m)?)?\z"
 VOTES = r"^([0-9]+)(\.([0-9]+))?([KkMm]?)\z"
 TITLE_ID = r"tt[0-9]+"
+# Unicode white space, no-break spaces included.
+ANY_SPACE = r"[\s\p{Z}\x{85}]*"
+# Currency (letters, then a sign), digits with commas, and a remark.
+MONEY = (
+    rf"^{ANY_SPACE}([A-Za-z]{{0,3}}\p{{Sc}}?){ANY_SPACE}([0-9][0-9,]*){ANY_SPACE}"
+    rf"(\([Ee][Ss][Tt][Ii][Mm][Aa][Tt][Ee][Dd]\))?{ANY_SPACE}\z"
+)
 
 # English month names in calendar order; position + 1 is the month number.
 MONTHS = (
@@ -125,6 +132,18 @@ def title_id_sql(x: str) -> Sql:
     return Sql(f"regexp_extract({ref(x)}, {literal(TITLE_ID)}, 0)")
 
 
+def money_amount_sql(x: str) -> Sql:
+    """Whole amount of a money text such as ``CA$5,000`` or ``DKK 10,000 (estimated)``; NULL for anything else."""
+    digits = f"regexp_extract({ref(x)}, {literal(MONEY)}, 2)"
+    return Sql(f"try_cast(replace({digits}, ',', '') AS BIGINT)")
+
+
+def money_currency_sql(x: str) -> Sql:
+    """Currency of a money text as written; NULL if it has none or the amount can't be read."""
+    currency = f"regexp_extract({ref(x)}, {literal(MONEY)}, 1)"
+    return Sql(f"CASE WHEN {money_amount_sql(x)} IS NOT NULL THEN nullif({currency}, '') END")
+
+
 def int_text(x: str) -> Column:
     return F.expr(int_text_sql(x))
 
@@ -159,3 +178,11 @@ def year_with_fallback(date_x: str, year_x: str) -> Column:
 
 def title_id(x: str) -> Column:
     return F.expr(title_id_sql(x))
+
+
+def money_amount(x: str) -> Column:
+    return F.expr(money_amount_sql(x))
+
+
+def money_currency(x: str) -> Column:
+    return F.expr(money_currency_sql(x))
