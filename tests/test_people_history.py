@@ -22,17 +22,17 @@ def test_matches_reference_sql(spark, odd_root, small_root, job, statement):
         assert assert_same_rows(job(spark, root), root, statement) > 0
 
 
-@pytest.mark.parametrize("busy", [1, 4, 1000])
-def test_similar_movies_do_not_depend_on_the_split(spark, busy):
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_similar_movies_with_busy_people(spark, seed):
     # Made-up casts: person 0 is on every movie, a few others on many.
-    rng = random.Random(5)
+    rng = random.Random(seed)
     casts = {f"m{i:02d}": {0} | {int(rng.paretovariate(0.7)) % 40 for _ in range(rng.randint(0, 6))} for i in range(60)}
     expected = set()
     for a, pa in casts.items():
         scored = sorted((-len(pa & pb) / len(pa | pb), b, len(pa & pb)) for b, pb in casts.items() if b != a and pa & pb)
         expected |= {(a, i + 1, b, n, -s) for i, (s, b, n) in enumerate(scored[:3])}
     people = spark.createDataFrame([(m, p) for m, ps in casts.items() for p in ps], "netflixId string, person_id bigint")
-    assert {tuple(r) for r in people_jobs.similar_movies_frame(people, k=3, busy=busy).collect()} == expected
+    assert {tuple(r) for r in people_jobs.similar_movies_frame(people, k=3).collect()} == expected
 
 
 def test_history_returns_to_older_content(spark):
