@@ -48,3 +48,12 @@ def test_empty_tables_keep_their_rows_in_the_parse_audit(spark, small_root):
 )
 def test_credits_are_read_only_for_directors(spark, small_root, job):
     assert "catalog_credits" not in job(spark, small_root)._jdf.queryExecution().toString()
+
+
+def test_null_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a string, b int")
+    filled = spark.createDataFrame([(" ", 1), (None, 1), ("x", None)], "a string, b int")
+    got = {tuple(r) for r in audit_jobs.null_profile_frame({"empty": empty, "filled": filled}).collect()}
+    assert got == {
+        ("empty", "a", 0, 0, 0, 0), ("empty", "b", 0, 0, 0, 0), ("filled", "a", 3, 1, 1, 2), ("filled", "b", 3, 1, 0, 1),
+    }

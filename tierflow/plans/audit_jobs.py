@@ -276,7 +276,7 @@ def late_arrival_frame(merged: DataFrame) -> DataFrame:
     delay = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("first_landed"))
     return (
         merged.select("file_year", "landed_at")
-        .join(first, "file_year")
+        .join(F.broadcast(first), "file_year")  # one row per year folder
         .groupBy("file_year", "first_landed")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -336,32 +336,38 @@ def folder_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile_frame(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per (table, column): rows, NULLs, blank strings and distinct non-NULL values."""
+    """Per (table, column): rows, NULLs, blank strings and distinct non-NULL values.
+
+    Each table is turned into (column, value) rows, which are counted per value
+    first. So a frequent value sends one row per task.
+    """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, f in enumerate(df.schema.fields):
-            c = F.col(f"`{f.name}`")
-            blank = F.count(F.when(F.trim(c) == "", 1)) if isinstance(f.dataType, StringType) else F.lit(0)
-            aggs += [
-                F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-                blank.cast("bigint").alias(f"b{i}"),
-                F.count_distinct(c).alias(f"d{i}"),
-            ]
-        one = df.agg(*aggs)
+        fields = df.schema.fields
         cells = [
             F.struct(
                 F.lit(f.name).alias("column_name"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"b{i}").alias("blanks"),
-                F.col(f"d{i}").alias("distinct_values"),
+                F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
+                F.col(f"`{f.name}`").cast("string").alias("value"),
             )
-            for i, f in enumerate(df.schema.fields)
+            for f in fields
         ]
-        parts.append(
-            one.select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), F.explode(F.array(*cells)).alias("c"))
-            .select("table_name", "c.column_name", "rows", "c.nulls", "c.blanks", "c.distinct_values")
+        per_value = (
+            df.select(F.inline(F.array(*cells)))
+            .groupBy("column_name", "is_text", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        blank = F.col("is_text") & (F.trim("value") == "")
+        found = per_value.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.sum(F.when(blank, F.col("n"))).alias("blanks"),
+            F.count("value").alias("distinct_values"),
         )
+        # An empty table still has its columns in the profile.
+        columns = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+        parts.append(columns.join(found, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", *counts))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
