@@ -28,7 +28,7 @@ WORD = r"[^\p{L}\p{N}]+"
 
 
 def _words(col):
-    return F.array_distinct(F.filter(F.split(col, WORD), lambda w: F.length(w) >= 2))
+    return F.array_distinct(F.filter(F.split(col, WORD), lambda w: w != ""))
 
 
 def matcher_inputs(titles: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,9 +56,11 @@ def candidate_pairs(catalog: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    keyed = catalog.select("netflixId", F.explode("words").alias("word")).join(freq, "word")
-    rarest = keep_best(keyed, ["netflixId"], [F.col("n").asc(), F.col("word").asc()]).select("netflixId", "word")
-    blocks = catalog.join(rarest, "netflixId").withColumn(
+    # One id can have several movies, so a movie is known by its title and year. Without a year it meets nothing.
+    movie = ["titleNorm", "releaseYear"]
+    keyed = catalog.where(F.col("releaseYear").isNotNull()).select(*movie, F.explode("words").alias("word")).join(freq, "word")
+    rarest = keep_best(keyed, movie, [F.col("n").asc(), F.col("word").asc()]).select(*movie, "word")
+    blocks = catalog.join(rarest, movie).withColumn(
         "year_key", F.explode(F.array(F.col("releaseYear") - 1, F.col("releaseYear"), F.col("releaseYear") + 1))
     )
     index = listings.select("*", F.explode("r_words").alias("word"))
