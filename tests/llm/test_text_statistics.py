@@ -50,11 +50,52 @@ def test_a_tree_without_texts(spark, odd_texts):
     assert suffix_tree.score(odd_texts, "doc_id", "text", tree).where("n_known > 0").count() == 0
 
 
-def test_next_classes_have_probability_one(spark, small_root):
-    tree = suffix_tree.learn(spark.read.parquet(f"{small_root}/documents.parquet"), "text")
-    words = tree.counts.toPandas()
-    total = np.bincount(words.word & suffix_tree.END, words.n + 1, suffix_tree.CLASSES) + 1
-    assert np.allclose((10.0 ** (tree.log_next.astype(float)) * total).sum(axis=1), 1, atol=1e-3)
+def _log_probability(tokens: list, seen: list[list], longest: int) -> float:
+    """The score of a text by the definition of the tree, with contexts counted anew for each word."""
+    total = Counter(t for s in seen for t in s[1:])
+    score = 0.0
+    for end in range(1, len(tokens)):
+        chance = {w: (n + 1) / (total.total() + len(total) + 1) for w, n in total.items()}
+        own = (total[tokens[end]] + 1) / (total.total() + len(total) + 1)
+        for length in range(1, min(longest, end) + 1):
+            context = tokens[end - length : end]
+            after = Counter(s[i + length] for s in seen for i in range(len(s) - length) if s[i : i + length] == context)
+            n, smooth = after.total(), suffix_tree.SMOOTHING
+            gain = sum(k * math.log(((k - 1) / chance[w] + smooth) / (n - 1 + smooth)) for w, k in after.items())
+            if n >= suffix_tree.LEAST_SEEN and gain > 0:
+                own = (after[tokens[end]] + smooth * own) / (n + smooth)
+                chance = {w: (after[w] + smooth * p) / (n + smooth) for w, p in chance.items()}
+        score += math.log10(own)
+    return score
+
+
+def test_scores_follow_the_definition_of_the_tree(spark):
+    random.seed(5)
+    follow = {(a, b): random.choices("abcdef", k=2) for a in "abcdef" for b in "abcdef"}
+    texts = []
+    for _ in range(60):
+        own = random.choices("abcdef", k=2)
+        while len(own) < 40:
+            own.append(random.choice(follow[own[-2], own[-1]]))
+        texts.append(own)
+    texts.append(["a", "unseen", "b", "c", "a", "b"])
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    tree = suffix_tree.learn(frame.where("id < 50"), "text", longest=3)
+    found = {r.id: r.score for r in suffix_tree.score(frame, "id", "text", tree).collect()}
+    seen = [[None, *t, None] for t in texts[:50]]
+    for i in (0, 55, 60):
+        assert math.isclose(found[i], _log_probability([None, *texts[i], None], seen, 3), rel_tol=1e-9)
+
+
+def test_contexts_of_a_small_source_stay_in_a_large_corpus(spark):
+    random.seed(7)
+    common = [" ".join(random.choices("abcdefgh", k=500)) for _ in range(400)]
+    # A context with 40 observations among 200,000 words.
+    small = ["rare pair"] * 40
+    frame = spark.createDataFrame(list(enumerate(common + small)), "id long, text string")
+    tree = suffix_tree.learn(frame, "text")
+    last = suffix_tree.score(frame.where("id = 439"), "id", "text", tree).first()
+    assert last.score > last.base_score + 6
 
 
 def test_an_added_shard_takes_rows_only_into_itself():

@@ -1,243 +1,269 @@
 """Scoring texts with a probabilistic suffix tree learned from the corpus.
 
-The next word depends on the words before it through their endings. Each
-word belongs to the class of its last two bytes; the tree predicts the class
-of the next word from the classes before it, and a word has the share of its
-class that its smoothed count gives it:
-
-    P(word | words before) = P(class | longest kept suffix) * (count + 1) / (class total)
-
-The alphabet is fixed, so the tree has a bounded size and every task can hold
-it. Word counts grow with the corpus: those of frequent words (at most
-``1 / FREQUENT_SHARE`` words can be) go to every task, and all others reach
-the texts that need them by a join.
-
-A context joins the tree if it makes up at least ``CONTEXT_SHARE`` of all
-tokens and what follows it diverges from what follows its own shorter suffix.
-Its distribution is smoothed with that of the shorter suffix.
+The next word depends on the longest run of words before it that the tree
+holds as a context. What follows a context is smoothed with what follows the
+longest shorter one:
+
+    P(word | context) = (count + SMOOTHING * P(word | shorter)) / (observations + SMOOTHING)
+
+and without context it is the word's add-one share of all words. A context
+joins the tree if it was observed ``LEAST_SEEN`` times and predicts what
+follows it better than the shorter one does, each observation judged by the
+others. So the tree grows with the corpus.
+
+The logarithm of a text's probability is a sum over the runs of words in it:
+one term for each run that is a context, and one for each that was seen after
+a context. The tree is a table of these terms. Those of frequent runs (of each
+length, at most ``1 / FREQUENT_SHARE`` can be) go to every task, and all others
+reach the texts that need them by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.text_arrays import TextBlock, segment_sums, text_blocks, word_hashes
 from tierflow.sources.tables import run_folder
 
-CLASSES = 1024
-#: The class of the end of a text, which no word has; its only word has this number, too.
-END = CLASSES - 1
+#: The word at which texts end and before which they begin. Numbers of words and runs are even.
+BOUNDARY = 0
 FREQUENT_SHARE = 2.0**-19
-CONTEXT_SHARE = 2.0**-11
+#: A context seen less often than its shorter suffix counts for hardly changes the prediction.
+LEAST_SEEN = 32
 #: How many observations of a context its shorter suffix counts for.
 SMOOTHING = 30.0
-_WORD, _PAIR, _TRIPLE = 0, 1, 2
 _COUNTS_HELD = 1_500_000
+_FILTER_BITS = 27
+
+
+def _hash_long(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    """Spark's ``xxhash64`` of 64-bit integers."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
+    with np.errstate(over="ignore"):
+        out = (seed + p5 + np.uint64(8)) ^ (turn(values * p2, 31) * p1)
+        out = turn(out, 27) * p1 + p4
+        out = (out ^ (out >> np.uint64(33))) * p2
+        out = (out ^ (out >> np.uint64(29))) * p3
+        return out ^ (out >> np.uint64(32))
+
+
+def _join_runs(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The number of a run of words, from those of the run without its last and without its first word."""
+    seed = _hash_long(context.view(np.uint64), np.uint64(42))
+    return _hash_long(suffix.view(np.uint64), seed).view(np.int64) & ~np.int64(1)
+
+
+def _joined(context: str, suffix: str) -> Column:
+    return F.xxhash64(context, suffix).bitwiseAND(F.lit(-2))
 
 
 @dataclass
 class Tokens:
-    """All tokens of a block, each text's end included: 64-bit words, whose last ten bits are their class."""
+    """The words of a block as numbers, with a boundary before and after each text."""
 
     words: np.ndarray
+    #: Where each text begins, boundary included.
     offsets: np.ndarray
+    #: The place of each word in its text; the boundary before it has place 0.
+    places: np.ndarray
 
-    @property
-    def classes(self) -> np.ndarray:
-        return self.words & END
-
-    def before(self, steps: int) -> np.ndarray:
-        """The class of the token ``steps`` earlier; before the first one, texts are taken to have ended."""
-        out = np.full(len(self.words), END)
-        out[steps:] = self.classes[:-steps] if len(self.words) > steps else []
-        for i in range(steps):
-            at = self.offsets[:-1] + i
-            out[at[at < self.offsets[1:]]] = END
-        return out
+    def runs(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, numbers, where they end) of all runs of up to ``longest`` words, the first boundary not being one alone."""
+        own = self.words
+        yield 1, own, self.places > 0
+        for length in range(2, longest + 1):
+            own = np.append(own[:1], _join_runs(own[:-1], own[1:]))
+            yield length, own, self.places >= length - 1
 
 
 def tokens_of(block: TextBlock) -> Tokens:
-    last = block.data[block.ends - 1].astype(np.int64)
-    earlier = np.where(block.ends - block.starts > 1, block.data[block.ends - 2], 0)
-    ending = (last * 31 + earlier * 57) % END
-    words = (word_hashes(block).view(np.int64) & ~np.int64(END)) | ending
-    offsets = block.word_offsets + np.arange(block.rows + 1)
-    out = np.full(len(words) + block.rows, END, np.int64)
-    out[np.arange(len(words)) + block.row_of_word()] = words
-    return Tokens(out, offsets)
-
-
-class _Counts:
-    """Counts of 64-bit codes of several kinds, summed up before they leave the task, in bounded memory."""
-
-    def __init__(self, kinds: Iterable[int]):
-        self.parts: dict[int, list] = {k: [] for k in kinds}
-        self.held = dict.fromkeys(kinds, 0)
-
-    def add(self, kind: int, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.parts[kind].append(np.unique(codes, return_counts=True))
-        self.held[kind] += len(self.parts[kind][-1][0])
-        if self.held[kind] > _COUNTS_HELD:
-            summed = self._sum(kind)
-            self.parts[kind], self.held[kind] = [summed], len(summed[0])
-            if len(summed[0]) > _COUNTS_HELD // 2:
-                yield self._batch(kind)
-
-    def rest(self) -> Iterator[pa.RecordBatch]:
-        for kind in self.parts:
-            if self.held[kind]:
-                yield self._batch(kind)
-
-    def _sum(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        codes, counts = (np.concatenate(x) for x in zip(*self.parts[kind]))
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        first = np.flatnonzero(np.diff(codes, prepend=codes[0] - 1))
-        return codes[first], np.add.reduceat(counts, first)
-
-    def _batch(self, kind: int) -> pa.RecordBatch:
-        codes, counts = self._sum(kind)
-        self.parts[kind], self.held[kind] = [], 0
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), kind, np.int32)), pa.array(codes), pa.array(counts)], ["kind", "code", "n"])
-
-
-def _words_and_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = _Counts((_WORD, _PAIR))
-    for batch in batches:
-        for block in text_blocks(batch.column(0)):
-            tokens = tokens_of(block)
-            yield from counts.add(_WORD, tokens.words)
-            yield from counts.add(_PAIR, tokens.before(1) * CLASSES + tokens.classes)
-    yield from counts.rest()
-
-
-def _triples(contexts: np.ndarray):
-    """Counts of what follows the two-class contexts that ``contexts`` numbers (-1: not counted)."""
+    offsets = block.word_offsets + 2 * np.arange(block.rows + 1)
+    out = np.full(offsets[-1], BOUNDARY, np.int64)
+    out[np.arange(len(block.starts)) + 2 * block.row_of_word() + 1] = word_hashes(block).view(np.int64) & ~np.int64(1)
+    return Tokens(out, offsets, np.arange(len(out)) - np.repeat(offsets[:-1], np.diff(offsets)))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _Counts((_TRIPLE,))
-        for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                tokens = tokens_of(block)
-                context = contexts[tokens.before(2) * CLASSES + tokens.before(1)].astype(np.int64)
-                kept = context >= 0
-                yield from counts.add(_TRIPLE, context[kept] * CLASSES + tokens.classes[kept])
-        yield from counts.rest()
 
-    return count
+def _bit(codes: np.ndarray) -> np.ndarray:
+    return codes.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
 
 
-def _sums(texts: DataFrame, count) -> DataFrame:
-    return texts.mapInArrow(count, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
+def _filter(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the bits of all ``code``; others pass it by chance."""
+    bit = F.shiftrightunsigned("code", 64 - _FILTER_BITS)
+    parts = codes.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, int(shiftrightunsigned(code, {64 - _FILTER_BITS}) & 63)))").alias("bits"))
+    table = parts.toArrow()
+    out = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    out[table["at"].to_numpy()] = table["bits"].to_numpy()
+    return out.view(np.uint8)
 
 
-def _dense(counts: DataFrame, rows: int) -> np.ndarray:
-    """Counts by (context, class) as a matrix, whose size is bounded by the alphabet and the share of a context."""
-    table = counts.select("code", "n").toArrow()
-    out = np.zeros(rows * CLASSES)
-    out[table["code"].to_numpy()] = table["n"].to_numpy()
-    return out.reshape(rows, CLASSES)
+def _passes(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    bit = _bit(codes)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _grow(counts: np.ndarray, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smoothed distributions of contexts, and which diverge from their parents' by more than chance explains.
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sums of the last array for each value of the first; the others go with it."""
+    code, *others, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(code)
+    code = code[order]
+    first = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
+    counts = np.add.reduceat(counts[order], first) if len(first) else counts
+    return code[first], *(x[order[first]] for x in others), counts
 
-    The divergence, in nats over all observations, has to outweigh half a log
-    of these for each class that was seen, as the Bayesian criterion asks.
-    """
-    total = counts.sum(axis=1, keepdims=True)
-    smoothed = (counts + SMOOTHING * parent) / (total + SMOOTHING)
-    gain = (counts * np.log(smoothed / parent)).sum(axis=1)
-    price = 0.5 * (counts > 0).sum(axis=1) * np.log(np.maximum(total[:, 0], 2))
-    return smoothed, gain > price
+
+def _count_runs(length: int, contexts: np.ndarray | None):
+    """Rows (context, suffix, n) of all runs of ``length`` words whose context passes the filter, summed up in bounded memory."""
+
+    def batch(parts: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in parts[0][1:]], ["context", "suffix", "n"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for texts in batches:
+            for block in text_blocks(texts.column(0)):
+                tokens = tokens_of(block)
+                if length == 1:
+                    suffix = tokens.words[tokens.places > 0]
+                    context, code = np.zeros(len(suffix), np.int64), suffix
+                else:
+                    *_, (_, shorter, _) = tokens.runs(length - 1)
+                    ends = np.flatnonzero(tokens.places >= length - 1)
+                    ends = ends[_passes(contexts, shorter[ends - 1])]
+                    context, suffix = shorter[ends - 1], shorter[ends]
+                    code = _join_runs(context, suffix)
+                parts.append(_summed([(code, context, suffix, np.ones(len(code), np.int64))]))
+                held += len(parts[-1][0])
+                if held > _COUNTS_HELD:
+                    parts = [_summed(parts)]
+                    held = len(parts[0][0])
+                    if held > _COUNTS_HELD // 2:
+                        yield batch(parts)
+                        parts, held = [], 0
+        if held:
+            yield batch([_summed(parts)])
+
+    return count
 
 
 @dataclass
 class SuffixTree:
-    """The tree as tables. State 0 is the empty context, then one state for each class, then pairs of classes."""
+    """The tree as tables.
+
+    ``terms`` has the rows (code, n, count, term): a run of words, how often it
+    was seen, the same if it is a single word and else 0, and what it adds to
+    log10 P. A run that is a context and was also seen after one has two rows.
+    """
 
-    #: log10 P(class | state), less the log10 of the class total.
-    log_next: np.ndarray
-    #: The longest kept suffix of each pair of classes.
-    state: np.ndarray
     tokens: int
     words: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
+    longest: int
+    #: The terms of frequent runs, one for each: numbers, log10 P as a single word (0: is none), whether it is one, and term.
+    frequent: tuple[np.ndarray, ...]
+    #: Passed by all runs that are not frequent and have terms.
+    rare: np.ndarray
     counts: DataFrame | None = None
+    terms: DataFrame | None = None
+
+    @property
+    def often(self) -> float:
+        return max(FREQUENT_SHARE * self.tokens, 1)
 
     def for_tasks(self) -> SuffixTree:
-        return SuffixTree(self.log_next, self.state, self.tokens, self.words, self.frequent, self.frequent_counts)
+        return SuffixTree(self.tokens, self.words, self.longest, self.frequent, self.rare)
+
+
+def _contexts(runs: DataFrame) -> DataFrame:
+    """The contexts (context, seen) that predict what follows them better than shorter ones.
+
+    Each observation is predicted from all others, so that chance gains nothing.
+    """
+    judged = F.sum(F.col("n") * F.log((F.col("n") - 1) / F.col("p") + SMOOTHING))
+    found = runs.groupBy("context").agg(F.sum("n").alias("seen"), judged.alias("gain"))
+    better = F.col("gain") > F.col("seen") * F.log(F.col("seen") - 1 + SMOOTHING)
+    return found.where((F.col("seen") >= LEAST_SEEN) & better).select("context", "seen")
 
 
-def learn(texts: DataFrame, text: str) -> SuffixTree:
-    """Learn word counts and the tree from all rows of ``texts``.
+def learn(texts: DataFrame, text: str, longest: int = 3) -> SuffixTree:
+    """Learn word counts and the tree, with contexts of up to ``longest`` words, from all rows of ``texts``.
 
-    Reads the texts twice. An empty table gives a tree without counts, which
-    finds every text equally likely for its length.
+    Reads the texts once for each length. An empty table gives a tree without
+    counts, which finds every text equally likely.
     """
     spark = texts.sparkSession
-    folder = run_folder(spark, "word-counts")
     own = texts.select(F.col(text).cast("string"))
-    _sums(own, _words_and_pairs).write.partitionBy("kind").parquet(folder)
-    counts = spark.read.schema("code long, n long, kind int").parquet(folder)
-    words = counts.where(F.col("kind") == _WORD).select(F.col("code").alias("word"), "n")
-    by_class = words.groupBy(F.col("word").bitwiseAND(END).alias("c")).agg(F.sum("n"), F.count("n"))
-    seen = {c: (int(n), int(v)) for c, n, v in by_class.collect()}
-    tokens, distinct = (sum(x[i] for x in seen.values()) for i in (0, 1))
-
-    # One more in each class for words that were never seen.
-    class_total = np.ones(CLASSES)
-    for c, (n, v) in seen.items():
-        class_total[c] += n + v
-    root = class_total / class_total.sum()
-    pairs = _dense(counts.where(F.col("kind") == _PAIR), CLASSES)
-    singles, keep_single = _grow(pairs, root)
-    keep_single &= pairs.sum(axis=1) >= CONTEXT_SHARE * max(tokens, 1)
-    singles[~keep_single] = root
-
-    # Only contexts whose shorter suffix is kept can grow.
-    code = np.flatnonzero((pairs >= max(CONTEXT_SHARE * tokens, 1)) & keep_single[None, :])
-    number = np.full(CLASSES * CLASSES, -1, np.int32)
-    number[code] = np.arange(len(code))
-    parent = singles[code % CLASSES]
-    doubles, keep_double = _grow(_dense(_sums(own, _triples(number)), len(code)), parent)
-
-    state = np.tile(np.where(keep_single, np.arange(CLASSES) + 1, 0), CLASSES).astype(np.int32)
-    state[code[keep_double]] = CLASSES + 1 + np.arange(int(keep_double.sum()))
-    log_next = np.log10(np.concatenate([root[None], singles, doubles[keep_double]])) - np.log10(class_total)
-    frequent = words.where(F.col("n") >= max(FREQUENT_SHARE * tokens, 1)).toArrow().sort_by("word")
-    return SuffixTree(
-        log_next.astype(np.float32), state, tokens, distinct, frequent["word"].to_numpy(), frequent["n"].to_numpy(), words
-    )
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        folder = run_folder(spark, name)
+        table.write.parquet(folder)
+        return spark.read.schema(table.schema).parquet(folder)
+
+    def counted(length: int, contexts: np.ndarray | None) -> DataFrame:
+        rows = own.mapInArrow(_count_runs(length, contexts), "context long, suffix long, n long")
+        return rows.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+
+    words = stored(counted(1, None).select(F.col("suffix").alias("word"), "n"), "word-counts")
+    tokens, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("n")).first())
+    none = F.lit(0.0)
+    terms = [words.select(F.col("word").alias("code"), "n", F.col("n").alias("count"), none.alias("term"))]
+    known = words.select(F.col("word").alias("code"), "n", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"))
+    for length in range(2, longest + 2):
+        filtered = _filter(known.where(F.col("n") >= LEAST_SEEN))
+        if not filtered.any():
+            break
+        shorter = known.select(F.col("code").alias("suffix"), "p")
+        runs = stored(counted(length, filtered).join(shorter, "suffix").select("context", _joined("context", "suffix").alias("code"), "n", "p"), "runs")
+        contexts = stored(_contexts(runs), "contexts")
+        smoothed = (F.col("n") + SMOOTHING * F.col("p")) / (F.col("seen") + SMOOTHING)
+        gained = F.when(F.col("seen").isNotNull(), F.log10(1 + F.col("n") / (SMOOTHING * F.col("p"))))
+        followed = runs.join(contexts, "context", "left").select("code", "n", F.coalesce(smoothed, "p").alias("p"), gained.alias("term"))
+        known = stored(followed, "terms")
+        zero = F.lit(0).cast("long").alias("count")
+        terms.append(contexts.select(F.col("context").alias("code"), F.col("seen").alias("n"), zero, F.log10(SMOOTHING / (F.col("seen") + SMOOTHING)).alias("term")))
+        terms.append(known.where(F.col("term").isNotNull()).select("code", "n", zero, "term"))
+    tree = SuffixTree(tokens, distinct, longest, (), np.zeros(0), words, reduce(DataFrame.unionAll, terms))
+    often = tree.terms.where(F.col("n") >= tree.often).groupBy("code").agg(F.sum("count").alias("count"), F.sum("term").alias("term")).toArrow().sort_by("code")
+    count = often["count"].to_numpy()
+    alone = np.where(count > 0, np.log10((count + 1.0) / (tokens + distinct + 1)), 0.0)
+    tree.frequent = (often["code"].to_numpy(), alone, count > 0, often["term"].to_numpy())
+    tree.rare = _filter(tree.terms.where(F.col("n") < tree.often))
+    return tree
 
 
 def _score_rows(tree: SuffixTree):
-    """Rows (key, word, times, n_tokens, n_known, log_counts, log_context): one with the sums of each text, whose
-    ``times`` is 0, and one for each rare word in it."""
+    """Rows (key, code, times, n_tokens, n_known, log_counts, log_context): one with the sums of each text, whose
+    ``times`` is 0, and one for each run in it whose terms are not at hand."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_counts = np.log10(tree.frequent_counts + 1.0)
+        codes, *values = tree.frequent
+        present = np.zeros(1 << _FILTER_BITS - 3, bool)
+        present[_bit(codes) >> np.uint64(3)] = True
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 tokens = tokens_of(block)
-                at = np.searchsorted(tree.frequent, tokens.words)
-                known = np.zeros(len(at), bool)
-                if len(tree.frequent):
-                    at[at == len(tree.frequent)] = 0
-                    known = tree.frequent[at] == tokens.words
-                log_count = np.where(known, log_counts[at], 0.0) if len(tree.frequent) else np.zeros(len(at))
-                state = tree.state[tokens.before(2) * CLASSES + tokens.before(1)]
-                context = tree.log_next[state, tokens.classes].astype(np.float64)
-                sizes = np.diff(tokens.offsets)
-                row = np.repeat(np.arange(block.rows), sizes)[~known]
-                rare = tokens.words[~known]
+                row_of = np.repeat(np.arange(block.rows), np.diff(tokens.offsets))
+                sums, rare, rows = np.zeros((3, block.rows)), [], []
+                for _, runs, valid in tokens.runs(tree.longest + 1):
+                    own, row = runs[valid], row_of[valid]
+                    maybe = np.flatnonzero(present[_bit(own) >> np.uint64(3)])
+                    at = np.minimum(np.searchsorted(codes, own[maybe]), max(len(codes) - 1, 0))
+                    same = codes[at] == own[maybe] if len(codes) else np.zeros(0, bool)
+                    at, found = at[same], maybe[same]
+                    for total, value in zip(sums, values):
+                        total += np.bincount(row[found], value[at], block.rows)
+                    left = _passes(tree.rare, own)
+                    left[found] = False
+                    rare.append(own[left])
+                    rows.append(row[left])
+                rare, row = np.concatenate(rare), np.concatenate(rows)
                 order = np.lexsort((rare, row))
                 rare, row = rare[order], row[order]
                 new = np.ones(len(rare), bool)
@@ -246,18 +272,18 @@ def _score_rows(tree: SuffixTree):
                 times = np.diff(np.append(first, len(rare)))
 
                 texts, blank = block.rows, len(first)
-                sums = [sizes, segment_sums(known, tokens.offsets), segment_sums(log_count, tokens.offsets), segment_sums(context, tokens.offsets)]
-                # Rows of sums meet no word in the join: no word but the end of a text has the last class.
-                spread = word_hashes(block)[:1].view(np.int64) if len(block.starts) else np.array([1])
-                apart = ((spread[0] + np.arange(texts)) * np.int64(1_000_003) << 10) | END
+                log_counts, n_known, log_context = sums
+                columns = [np.diff(tokens.offsets) - 1, n_known.astype(np.int64), log_counts, log_context]
+                # Rows of sums meet nothing in the join: their numbers are odd.
+                apart = _join_runs(segment_sums(tokens.words, tokens.offsets), np.arange(texts)) | 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(np.concatenate([np.arange(texts), row[first]]) + block.first_row)),
                         pa.array(np.concatenate([apart, rare[first]])),
                         pa.array(np.concatenate([np.zeros(texts, np.int64), times])),
-                        *(pa.array(np.concatenate([x, np.zeros(blank, x.dtype)])) for x in sums),
+                        *(pa.array(np.concatenate([x, np.zeros(blank, x.dtype)])) for x in columns),
                     ],
-                    ["key", "word", "times", "n_tokens", "n_known", "log_counts", "log_context"],
+                    ["key", "code", "times", "n_tokens", "n_known", "log_counts", "log_context"],
                 )
 
     return score
@@ -274,24 +300,21 @@ def score(texts: DataFrame, key: str, text: str, tree: SuffixTree) -> DataFrame:
     kind = texts.schema[key].dataType.simpleString()
     rows = texts.select(F.col(key).alias("key"), F.col(text).cast("string")).mapInArrow(
         _score_rows(tree.for_tasks()),
-        f"key {kind}, word long, times long, n_tokens long, n_known long, log_counts double, log_context double",
+        f"key {kind}, code long, times long, n_tokens long, n_known long, log_counts double, log_context double",
     )
-    rare = tree.counts.where(F.col("n") < max(FREQUENT_SHARE * tree.tokens, 1))
-    seen = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
+    rare = tree.terms.where(F.col("n") < tree.often).select("code", "count", "term")
+    # A run that is a context and follows one meets two rows, each with a term of its own.
+    count, term = F.coalesce("count", F.lit(0)), F.coalesce("term", F.lit(0.0))
+    total = tree.tokens + tree.words + 1
     summed = (
-        rows.join(rare, "word", "left")
+        rows.join(rare, "code", "left")
         .groupBy("key")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + seen).alias("n_known"),
-            F.sum(F.col("log_counts") + seen * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("log_counts"),
-            F.sum("log_context").alias("log_context"),
+            F.sum(F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("log_counts") + F.when(count > 0, F.col("times") * F.log10((count + 1) / total)).otherwise(0)).alias("log_counts"),
+            F.sum(F.col("log_context") + F.col("times") * term).alias("log_context"),
         )
     )
-    return summed.select(
-        F.col("key").alias(key),
-        "n_tokens",
-        "n_known",
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(tree.tokens + tree.words + 1))).alias("base_score"),
-        (F.col("log_counts") + F.col("log_context")).alias("score"),
-    )
+    base = F.col("log_counts") - (F.col("n_tokens") - F.col("n_known")) * float(np.log10(total))
+    return summed.select(F.col("key").alias(key), "n_tokens", "n_known", base.alias("base_score"), (base + F.col("log_context")).alias("score"))
