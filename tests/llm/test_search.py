@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tierflow.llm import decontaminate, vantage_search
@@ -67,8 +68,26 @@ def test_passages_with_replaced_words(spark):
     benchmark = spark.createDataFrame([(70, " ".join(passage)), (71, " ".join(short)), (72, "too short"), (73, None), (74, "")], "item long, text string")
     found = decontaminate.overlaps(documents.drop("item"), "id", "text", benchmark, "item", "text").collect()
     assert sorted((-1 if r.id is None else r.id, r.item, r.first_word, r.n_same) for r in found) == [
-        (-1, 70, 0, 40), (1, 70, 30, 40), (2, 70, 0, 36), (3, 71, 9, 5), (6, 70, 0, 40), (6, 70, 40, 40),
+        (-1, 70, 0, 40), (1, 70, 30, 40), (2, 70, 0, 36), (3, 71, 9, 5), (5, 70, 50, 15), (6, 70, 0, 40), (6, 70, 40, 40),
     ]
     leaking = documents.where(decontaminate.has_overlap(F.col("text"), benchmark, "item", "text"))
-    assert {r.id for r in leaking.collect()} == {None, 1, 2, 3, 6}
+    assert {r.id for r in leaking.collect()} == {None, 1, 2, 3, 5, 6}
     assert decontaminate.overlaps(documents, "id", "text", benchmark.limit(0).withColumnRenamed("item", "i"), "i", "text").count() == 0
+
+
+def test_parts_of_items_and_changed_lengths():
+    random.seed(9)
+    words = [f"w{i}" for i in range(3000)]
+    noise = lambda n: random.choices(words, k=n)
+    items = [random.sample(words, n) for n in (59, 15, 40)]
+    passages = decontaminate.Passages.of(pa.array([" ".join(i) for i in items]))
+    search = lambda text: [tuple(p) for p in passages.search(pa.array([" ".join(text)]))]
+    assert search(noise(20) + items[0][10:50] + noise(20)) == [(0, 0, 20, 40, 40)]
+    assert search(noise(20) + items[0][10:19] + noise(20)) == []
+    for item, own in enumerate(items):
+        for place in range(1, len(own)):
+            added, missing = own[:place] + ["added"] + own[place:], own[:place] + own[place + 1 :]
+            for text in (added, missing):
+                (_, which, *_, equal), = search(noise(7) + text + noise(7))
+                # Fewer than ten words are not similar by themselves, so the passage may end where the change is.
+                assert which == item and equal >= len(own) - 10

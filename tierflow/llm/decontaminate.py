@@ -2,15 +2,18 @@
 
 A seed hashes the words at some places of a window and ignores the others, so
 a passage is still found if words at ignored places were replaced. Seeds of
-the benchmark are looked up at every word of every text. Around a hit, all
+the benchmark are looked up at every word of every text. Around a hit, the
 words of the benchmark item are compared with the text at the same distance,
-and the passage counts if enough of them are the same.
+and the passage counts if it has a stretch of ``STRETCH`` words of which enough
+are the same, whatever share of the item that is. Within a stretch, the text may
+have a few words more or fewer at one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +25,16 @@ from tierflow.llm.text_arrays import TextBlock, mix64, text_blocks, word_hashes
 
 #: Places that count (1) in a window of words. Between them they survive any single replaced word in nine.
 MASKS = ("110110100", "101001101", "011100011")
+#: Finds the parts before and after an added or missing word, which can be shorter than the masks.
+UNBROKEN = "11111"
 #: An item with fewer words can't be told from chance and is not searched for.
 LEAST_WORDS = 5
-#: Share of an item's words that a text must have at the right places.
+#: Words that are compared for similarity; of a shorter item, all.
+STRETCH = 13
+#: Share of a stretch's words that a text must have at the right places.
 SIMILARITY = 0.7
+#: How many words more or fewer a text may have within a stretch.
+SHIFTS = 2
 #: Benchmark text that goes to every task at once; a larger benchmark is searched for in several passes.
 PASS_BYTES = 16 << 20
 _FILTER_BITS = 22
@@ -60,7 +69,7 @@ class Passages:
         for item, size in enumerate(sizes.tolist()):
             own = words[offsets[item] : offsets[item + 1]]
             # An item shorter than the masks has to be there word for word.
-            for mask in MASKS if size >= len(MASKS[0]) else ["1" * size] if size >= LEAST_WORDS else []:
+            for mask in (*MASKS, UNBROKEN) if size >= len(MASKS[0]) else ["1" * size] if size >= LEAST_WORDS else []:
                 seeds = _seeds(own, mask)
                 found.setdefault(mask, []).append((seeds, np.full(len(seeds), item), np.arange(len(seeds))))
         seeds = {}
@@ -70,37 +79,95 @@ class Passages:
             seeds[mask] = tuple(c[order] for c in columns)
         return Passages(words, offsets, seeds, similarity)
 
-    def _hits(self, words: np.ndarray) -> np.ndarray:
-        """(item, word of the text at which the item would begin) of every seed found, each once."""
-        found = [np.zeros((0, 2), np.int64)]
+    def _hits(self, block: TextBlock, words: np.ndarray) -> np.ndarray:
+        """(text, item, word of the block at which the item would begin) of every seed found, each once."""
+        found = [np.zeros((0, 3), np.int64)]
+        row = block.row_of_word()
         for mask, (seeds, items, places) in self.seeds.items():
             own = _seeds(words, mask)
             present = np.zeros(1 << _FILTER_BITS, bool)
             present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
             at = np.flatnonzero(present[own >> np.uint64(64 - _FILTER_BITS)])
+            at = at[row[at] == row[at + len(mask) - 1]]
             first, last = np.searchsorted(seeds, own[at], "left"), np.searchsorted(seeds, own[at], "right")
             times = last - first
             which = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
-            found.append(np.stack([items[which], np.repeat(at, times) - places[which]], axis=1))
+            found.append(np.stack([np.repeat(row[at], times), items[which], np.repeat(at, times) - places[which]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item, first word, words compared, words equal) of every passage found."""
         for block in text_blocks(texts):
             words = word_hashes(block)
-            for item, begin in self._hits(words).tolist():
-                yield from self._verified(block, words, item, begin)
-
-    def _verified(self, block: TextBlock, words: np.ndarray, item: int, begin: int) -> Iterator[tuple[int, int, int, int, int]]:
-        own = self.words[self.offsets[item] : self.offsets[item + 1]]
-        a, b = max(begin, 0), min(begin + len(own), len(words))
-        same = np.flatnonzero(words[a:b] == own[a - begin : b - begin]) + a
-        # A window may reach into the texts before and after in the block; each counts for itself.
-        rows, times = np.unique(np.searchsorted(block.word_offsets, same, "right") - 1, return_counts=True)
-        for row, equal in zip(rows.tolist(), times.tolist()):
-            if equal >= self.similarity * len(own):
-                first = max(begin - int(block.word_offsets[row]), 0)
-                yield block.first_row + row, item, first, len(own), equal
+            hits = groupby(self._hits(block, words).tolist(), key=lambda hit: hit[:2])
+            for (row, item), begins in hits:
+                own = self.words[self.offsets[item] : self.offsets[item + 1]]
+                text = words[block.word_offsets[row] : block.word_offsets[row + 1]]
+                found = (self._passage(own, text, begin - int(block.word_offsets[row])) for *_, begin in begins)
+                for first, _, _, _, compared, equal in _distinct([p for p in found if p]):
+                    yield block.first_row + row, item, first, compared, equal
+
+    def _passage(self, own: np.ndarray, text: np.ndarray, begin: int) -> tuple[int, int, int, int, int, int] | None:
+        """The similar part of an item that would begin at the word ``begin``: its first word and end in the text and
+        in the item, words compared, and words equal."""
+        size = min(STRETCH, len(own))
+        least = self.similarity * size
+        straight = _equal(own, text, begin)
+        places = begin + np.arange(len(own))
+        if (found := _similar_part(straight, places, size, least)) or size < len(MASKS[0]):
+            return found
+        for shift in (s for n in range(1, SHIFTS + 1) for s in (n, -n)):
+            moved = _equal(own, text, begin + shift)
+            if straight.sum() + moved.sum() < least:
+                continue
+            for before, after, jump in ((straight, moved, shift), (moved, straight, -shift)):
+                # Where the text has fewer words, the item's words in between have no partner.
+                skip = max(-jump, 0)
+                a, b = (np.append(0, np.cumsum(x)) for x in (before, after))
+                turn = int(np.argmax(a[: len(a) - skip] + b[-1] - b[skip:]))
+                same = np.concatenate([before[:turn], np.zeros(skip, bool), after[turn + skip :]])
+                at = places + (0 if before is straight else shift)
+                at[turn:] += jump
+                if found := _similar_part(same, at, size, least):
+                    return found
+        return None
+
+
+def _equal(own: np.ndarray, text: np.ndarray, begin: int) -> np.ndarray:
+    """Which words of an item the text has if the item begins at the word ``begin``."""
+    out = np.zeros(len(own), bool)
+    a, b = max(begin, 0), min(begin + len(own), len(text))
+    if a < b:
+        out[a - begin : b - begin] = text[a:b] == own[a - begin : b - begin]
+    return out
+
+
+def _similar_part(same: np.ndarray, places: np.ndarray, size: int, least: float) -> tuple[int, int, int, int, int, int] | None:
+    """From the first to the last equal word of all stretches in which at least ``least`` words are equal."""
+    sums = np.append(0, np.cumsum(same))
+    similar = np.flatnonzero(sums[size:] - sums[:-size] >= least)
+    if not len(similar):
+        return None
+    equal = np.flatnonzero(same[similar[0] : similar[-1] + size]) + similar[0]
+    first, last = int(equal[0]), int(equal[-1])
+    return int(places[first]), int(places[last]) + 1, first, last + 1, last + 1 - first, len(equal)
+
+
+def _distinct(found: list[tuple[int, int, int, int, int, int]]) -> list[tuple[int, int, int, int, int, int]]:
+    """Passages of one item in one text, each once: parts that continue each other are joined, and of those that
+    share words of the text the one with more equal words stays."""
+    out: list = []
+    for own in sorted(found):
+        if out:
+            last = out[-1]
+            if own[0] >= last[1] and own[2] >= last[3] and max(own[0] - last[1], own[2] - last[3]) <= SHIFTS:
+                out[-1] = (last[0], own[1], last[2], own[3], own[3] - last[2], last[5] + own[5])
+                continue
+            if own[0] < last[1]:
+                out[-1] = max(last, own, key=lambda p: p[5])
+                continue
+        out.append(own)
+    return out
 
 
 def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[pa.Array, Passages]]:
@@ -116,8 +183,8 @@ def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[pa.Arr
 def overlaps(texts: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
     """Every benchmark passage found in every whole text.
 
-    Returns ``(key, item, first_word, n_words, n_same)``: where the item begins
-    in the text, its words, and how many are the same. ``key`` and ``item``
+    Returns ``(key, item, first_word, n_words, n_same)``: where the passage begins
+    in the text, how many words of the item it spans, and how many are the same. ``key`` and ``item``
     keep their names and types. A passage that occurs twice in a text has two
     rows. NULL and blank texts and items have no overlaps.
     """
