@@ -6,7 +6,8 @@ a true match, then scores candidates for catalogue movies without an id.
 
 Candidates come from blocking, never from all pairs: every catalogue title
 is keyed by its rarest word (word frequencies over both sources), within a
-year of its release year, and meets only listings holding that word. The
+year of its release year, and meets only listings holding that word. If either
+side has no release year, the word alone decides. The
 rarest word keeps blocks small even when a common word appears in a third of
 all titles. Features are built-in column expressions; the model is Spark
 ML's logistic regression, trained and applied on the executors.
@@ -23,8 +24,10 @@ from tierflow.operators.dedup import keep_best
 from tierflow.plans import movies
 from tierflow.sources.tables import CATALOG_TITLES, RATING_MERGED, read_source, scratch_root
 
-FEATURES = ("title_sim", "token_overlap", "year_gap", "runtime_gap", "runtime_known")
+FEATURES = ("title_sim", "token_overlap", "year_gap", "year_known", "runtime_gap", "runtime_known")
 WORD = r"[^\p{L}\p{N}]+"
+#: Keys in place of a year: of listings without one, and of all listings, for movies without one.
+_NO_YEAR, _ANY_YEAR = -1, -2
 
 
 def _words(col):
@@ -49,36 +52,39 @@ def matcher_inputs(titles: DataFrame, merged: DataFrame) -> tuple[DataFrame, Dat
 
 
 def candidate_pairs(catalog: DataFrame, listings: DataFrame) -> DataFrame:
-    """Catalogue movie x listing pairs sharing the movie's rarest word, release years at most one apart."""
+    """Catalogue movie x listing pairs sharing the movie's rarest word, release years at most one apart or not both known."""
     freq = (
         catalog.select(F.explode("words").alias("word"))
         .unionByName(listings.select(F.explode("r_words").alias("word")))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # One id can have several movies, so a movie is known by its title and year. Without a year it meets nothing.
-    movie = ["titleNorm", "releaseYear"]
-    keyed = catalog.where(F.col("releaseYear").isNotNull()).select(*movie, F.explode("words").alias("word")).join(freq, "word")
-    rarest = keep_best(keyed, movie, [F.col("n").asc(), F.col("word").asc()]).select(*movie, "word")
-    blocks = catalog.join(rarest, movie).withColumn(
-        "year_key", F.explode(F.array(F.col("releaseYear") - 1, F.col("releaseYear"), F.col("releaseYear") + 1))
+    # One id can have several movies, whose rarest words depend on their titles alone.
+    keyed = catalog.select("titleNorm", F.explode("words").alias("word")).distinct().join(freq, "word")
+    rarest = keep_best(keyed, ["titleNorm"], [F.col("n").asc(), F.col("word").asc()]).select("titleNorm", "word")
+    year = F.col("releaseYear")
+    near = F.when(year.isNull(), F.array(F.lit(_ANY_YEAR))).otherwise(F.array(year - 1, year, year + 1, F.lit(_NO_YEAR)))
+    blocks = catalog.join(rarest, "titleNorm").withColumn("year_key", F.explode(near))
+    index = listings.select("*", F.explode("r_words").alias("word")).withColumn(
+        "r_year_key", F.explode(F.array(F.coalesce("r_releaseYear", F.lit(_NO_YEAR)), F.lit(_ANY_YEAR)))
     )
-    index = listings.select("*", F.explode("r_words").alias("word"))
     pairs = blocks.join(
-        index, (blocks["word"] == index["word"]) & (blocks["year_key"] == index["r_releaseYear"])
-    ).drop("word", "year_key")
+        index, (blocks["word"] == index["word"]) & (blocks["year_key"] == index["r_year_key"])
+    ).drop("word", "year_key", "r_year_key")
     return pairs
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
     longest = F.greatest(F.length("titleNorm"), F.length("r_titleNorm"))
     union = F.size(F.array_union("words", "r_words"))
+    year_gap = F.abs(F.col("releaseYear") - F.col("r_releaseYear"))
     runtime_gap = F.abs(F.col("runtimeMinutes") - F.col("r_runtimeMinutes"))
     return pairs.withColumns(
         {
             "title_sim": (1 - F.levenshtein("titleNorm", "r_titleNorm") / longest).cast("double"),
             "token_overlap": (F.size(F.array_intersect("words", "r_words")) / union).cast("double"),
-            "year_gap": F.abs(F.col("releaseYear") - F.col("r_releaseYear")).cast("double"),
+            "year_gap": F.coalesce(year_gap, F.lit(0)).cast("double"),
+            "year_known": year_gap.isNotNull().cast("double"),
             "runtime_gap": F.coalesce(F.least(runtime_gap, F.lit(120)), F.lit(120)).cast("double"),
             "runtime_known": runtime_gap.isNotNull().cast("double"),
         }
@@ -109,7 +115,8 @@ def held_out(col) -> F.Column:
 def learned_title_matches(titles: DataFrame, merged: DataFrame, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """Best listing per id-less catalogue movie with its match probability, and held-out metrics.
 
-    Returns ``(matches, metrics)``.
+    Returns ``(matches, metrics)``. The recall is over all pairs with the same
+    id, also those that never became candidates.
     """
     catalog, listings = matcher_inputs(titles, merged)
     scratch_root(titles.sparkSession)
@@ -122,12 +129,14 @@ def learned_title_matches(titles: DataFrame, merged: DataFrame, threshold: float
     assembler, model = train_matcher(train)
     test = score_pairs(assembler, model, labelled.where(held_out(F.col("netflixId"))))
     predicted = F.col("probability") >= threshold
+    known = catalog.where(held_out(F.col("netflixId")))
+    true_pairs = known.join(listings, F.col("imdbId") == F.col("r_imdbId")).agg(F.count(F.lit(1)).alias("true_pairs"))
     metrics = test.agg(
         F.count(F.lit(1)).alias("pairs"),
         F.avg((predicted == (F.col("label") == 1)).cast("double")).alias("accuracy"),
         (F.sum((predicted & (F.col("label") == 1)).cast("int")) / F.sum(predicted.cast("int"))).alias("precision"),
-        (F.sum((predicted & (F.col("label") == 1)).cast("int")) / F.sum(F.col("label"))).alias("recall"),
-    )
+        F.sum((predicted & (F.col("label") == 1)).cast("int")).alias("found"),
+    ).crossJoin(true_pairs).select("pairs", "accuracy", "precision", (F.col("found") / F.col("true_pairs")).alias("recall"))
     unlabelled = score_pairs(assembler, model, pairs.where(F.col("imdbId").isNull()))
     best = keep_best(
         unlabelled.where(F.col("probability") >= threshold),
