@@ -16,6 +16,7 @@ from tierflow.llm import (
     decontaminate,
     language_id,
     quality_rules,
+    secret_scan,
     sharding,
     simhash,
     suffix_tree,
@@ -136,3 +137,17 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
     index = vantage_search.build_index(vectors, "vec_id", "embedding", neighbours=20)
     return vantage_search.nearest(index, vectors.where(F.col("vec_id") % 20 == 0), "vec_id", "embedding", 20, NEIGHBOUR_FACTOR)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens, with counts and a digest of the common kinds."""
+    kinds = [rule.kind for rule in secret_scan.COMMON_RULES]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    common = F.filter("found", lambda s: s["rule"] < len(kinds))
+    found = read_table(spark, root, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(common).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
