@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.sampling import bounded_sample
+from tierflow.llm.sampling import hashed_sample
 from tierflow.sources.tables import scratch_root
 
 SAMPLE_ROWS = 16_384
@@ -134,7 +134,7 @@ def build_index(vectors: DataFrame) -> MultiIndex | None:
     filled = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(length) - F.size("v"))).cast("array<int>")
     rows = vectors.select("id", "label", filled.alias("v"))
 
-    picked = bounded_sample(rows, "id", SAMPLE_ROWS).toArrow()
+    picked = hashed_sample(rows, "id", SAMPLE_ROWS, count).toArrow()
     sample, middle = _matrix(picked["v"], length), length // 2
     codes = int(np.clip((count / ROWS_PER_CELL) ** 0.5, 4, MOST_CODES))
     words = _code_words(sample[:, :middle], codes), _code_words(sample[:, middle:], codes)

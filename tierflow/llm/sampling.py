@@ -18,3 +18,9 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     ``rows`` should hold narrow columns only: the picked rows pass through one task.
     """
     return rows.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), F.col(key)).limit(most)
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """About ``size`` of ``count`` rows, at most twice as many. A filter on a hash of ``key`` picks them, without a sort."""
+    share = F.lit(min(1.0, size / max(count, 1)))
+    return rows.where((F.xxhash64(F.lit("sample"), F.col(key)) / F.lit(2.0**64) + 0.5) < share).limit(2 * size)
