@@ -1,93 +1,108 @@
-"""Keyed merges: the merged table equals a single global pick, whatever the batching."""
+"""Keyed merges: the stored table equals a single global pick, however rows were delivered."""
 
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.dedup import keep_best
-from tierflow.operators.merge import add_batch, compact, merge_into, read_merged
-from tierflow.plans import movie_jobs
+from tierflow.operators.merge import winning_rows
+from tierflow.plans import movie_jobs, upserts_sql
 from tierflow.plans import upsert_jobs as up
 from tierflow.sources.tables import read_source
+from tierflow.sources.warehouse import Warehouse
+from tierflow.streaming import jobs as streams
 
 
 def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_catalog_upsert_equals_latest_version(spark, small_root, tmp_path):
-    titles = read_source(spark, small_root, "catalog_titles")
-    expected = _bag(keep_best(titles, ["id"], up.latest_version_order(titles.columns)))
-    assert _bag(up.catalog_upsert_into(spark, titles, str(tmp_path / "q"))) == expected
+@pytest.fixture(scope="module")
+def titles(spark, small_root):
+    return read_source(spark, small_root, "catalog_titles").cache()
 
 
-def test_reapplying_a_batch_changes_nothing(spark, small_root, tmp_path):
-    titles = read_source(spark, small_root, "catalog_titles")
-    path = str(tmp_path / "t")
-    order = up.latest_version_order(titles.columns)
-    merge_into(spark, path, titles, ["id"], order)
-    once = _bag(read_merged(spark, path, titles.schema, ["id"], order))
-    merge_into(spark, path, titles, ["id"], order)
-    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == once
+@pytest.fixture(scope="module")
+def latest(titles):
+    return _bag(keep_best(titles, ["id"], up.latest_version_order(titles.columns)))
 
 
-def test_older_version_arriving_later_changes_nothing(spark, tmp_path):
-    from datetime import datetime
+def _parts(titles, count):
+    """Rows of one id and of one day reach different parts."""
+    return [titles.where(F.pmod(F.xxhash64(*titles.columns), F.lit(count)) == i) for i in range(count)]
 
-    # Made-up rows: a newer version lands first, then an older one and a new id.
-    schema = "id string, v string, landed_at timestamp"
-    new = spark.createDataFrame([("a", "new", datetime(2025, 1, 2))], schema)
-    old = spark.createDataFrame([("a", "old", datetime(2025, 1, 1)), ("b", "x", datetime(2025, 1, 1))], schema)
-    path = str(tmp_path / "t")
-    order = up.latest_version_order(new.columns)
-    merge_into(spark, path, new, ["id"], order)
-    merge_into(spark, path, old, ["id"], order)
-    got = {r["id"]: r["v"] for r in read_merged(spark, path, new.schema, ["id"], order).collect()}
-    assert got == {"a": "new", "b": "x"}
 
+def _stored(spark, warehouse):
+    return _bag(warehouse.read(spark, "bronze", "latest_titles"))
 
-def test_silver_ratings_incremental_equals_rebuild(spark, odd_root, tmp_path):
-    merged = read_source(spark, odd_root, "rating_merged")
-    got = _bag(up.silver_ratings_into(spark, merged, str(tmp_path / "s")))
-    assert got == _bag(movie_jobs.ratings_plan(spark, odd_root))
 
+def test_deliveries_that_share_days_lose_no_row(spark, titles, latest, tmp_path):
+    warehouse = Warehouse(str(tmp_path))
+    for number, part in enumerate(_parts(titles, 2)):
+        up.merge_titles(warehouse, part, ("shop", number))
+    assert _stored(spark, warehouse) == latest
+    before = warehouse.snapshot(spark).number
+    up.merge_titles(warehouse, titles.withColumn("title", F.lit("sent again")), ("shop", 1))
+    assert warehouse.snapshot(spark).number == before
+    assert warehouse.compact(spark, "bronze", "latest_titles", whole=True) > 0
+    assert _stored(spark, warehouse) == latest
+    assert "Exchange" not in warehouse.read(spark, "bronze", "latest_titles")._jdf.queryExecution().toString()
 
-def test_replayed_or_older_batches_rewrite_nothing(spark, small_root, tmp_path):
-    titles = read_source(spark, small_root, "catalog_titles")
-    path = str(tmp_path / "t")
-    order = up.latest_version_order(titles.columns)
-    assert merge_into(spark, path, titles, ["id"], order) > 0
-    assert merge_into(spark, path, titles, ["id"], order) == 0
-    older = titles.withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 1000 DAYS"))
-    assert merge_into(spark, path, older, ["id"], order) == 0
 
+def test_two_streams_into_one_table(spark, titles, latest, tmp_path):
+    warehouse, order = Warehouse(str(tmp_path / "tables")), up.latest_version_order(titles.columns)
+    for number, part in enumerate(_parts(titles, 2)):
+        part.repartition(2).write.parquet(str(tmp_path / f"in{number}"))
+    for number in (0, 1, 0):
+        stream = streams.table_stream(spark, str(tmp_path / f"in{number}"), titles.schema, max_files_per_trigger=1)
+        streams.store_stream(stream, warehouse, "bronze", "latest_titles", str(tmp_path / f"at{number}"), ["id"], order).awaitTermination()
+    assert _stored(spark, warehouse) == latest
 
-def test_merge_jobs_match_reference_sql(spark, odd_root):
-    from oracle import assert_same_rows
-    from tierflow.plans import upserts_sql
 
-    assert_same_rows(up.catalog_upsert(spark, odd_root), odd_root, upserts_sql.CATALOG_UPSERT_SQL)
-    assert_same_rows(up.silver_ratings_incremental(spark, odd_root), odd_root, upserts_sql.SILVER_RATINGS_INCREMENTAL_SQL)
+def test_writers_at_the_same_time_lose_no_row(spark, titles, latest, tmp_path):
+    warehouse, parts = Warehouse(str(tmp_path)), _parts(titles, 6)
+
+    def write(writer):
+        for number in (0, 1, 1):
+            up.merge_titles(warehouse, parts[2 * writer + number], (f"writer {writer}", number))
+            warehouse.compact(spark, "bronze", "latest_titles")
 
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(3)))
+    assert _stored(spark, warehouse) == latest
 
-def test_a_stopped_merge_leaves_the_table_as_it_was(spark, small_root, tmp_path):
-    titles = read_source(spark, small_root, "catalog_titles")
-    path, order = str(tmp_path / "t"), up.latest_version_order(titles.columns)
-    half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
-    add_batch(spark, path, titles.where(half), ["id"], order, "first")
-    before = _bag(read_merged(spark, path, titles.schema, ["id"], order))
-    files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("part-*")}
-    broken = titles.withColumn("title", F.when(half, F.col("title")).otherwise(F.raise_error(F.lit("stopped")).cast("string")))
+
+def test_a_stopped_delivery_leaves_the_table_as_it_was(spark, titles, latest, tmp_path):
+    warehouse, (first, second) = Warehouse(str(tmp_path)), _parts(titles, 2)
+    up.merge_titles(warehouse, first, ("shop", 0))
+    before, files = _stored(spark, warehouse), {f: f.stat().st_mtime_ns for f in tmp_path.rglob("part-*")}
     with pytest.raises(Exception, match="stopped"):
-        add_batch(spark, path, broken, ["id"], order, "second")
-    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == before
-    for _ in range(2):
-        add_batch(spark, path, titles, ["id"], order, "second")
-    whole = _bag(keep_best(titles, ["id"], order))
-    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == whole
+        up.merge_titles(warehouse, second.withColumn("title", F.raise_error(F.lit("stopped")).cast("string")), ("shop", 1))
+    assert _stored(spark, warehouse) == before
+    up.merge_titles(warehouse, second, ("shop", 1))
+    assert _stored(spark, warehouse) == latest
     assert all(f.stat().st_mtime_ns == changed for f, changed in files.items())
-    compact(spark, path, titles.schema, ["id"], order)
-    assert _bag(read_merged(spark, path, titles.schema, ["id"], order)) == whole
+
+
+def test_rows_that_win(spark):
+    # Made-up rows: "a" is newer than the stored one, "b" equal, "c" older, and a NULL key is new.
+    schema = "id string, v string, landed_at timestamp"
+    day = lambda d: datetime(2025, 1, d)
+    stored = spark.createDataFrame([("a", "x", day(2)), ("b", "x", day(2)), ("c", "x", day(2)), ("d", "x", day(2))], schema)
+    arriving = spark.createDataFrame([("a", "y", day(3)), ("a", "z", day(1)), ("b", "x", day(2)), ("c", "y", day(1)), (None, "y", day(1))], schema)
+    won = winning_rows(stored, arriving, ["id"], up.latest_version_order(schema.replace(",", "").split()[::2]))
+    assert _bag(won) == Counter([("a", "y", day(3)), (None, "y", day(1))])
+
+
+def test_jobs_over_odd_tables(spark, odd_root):
+    from oracle import assert_same_rows
+
+    assert_same_rows(up.catalog_upsert(spark, odd_root), odd_root, upserts_sql.CATALOG_UPSERT_SQL)
+    ratings = up.silver_ratings_incremental(spark, odd_root)
+    assert_same_rows(ratings, odd_root, upserts_sql.SILVER_RATINGS_INCREMENTAL_SQL)
+    assert _bag(ratings) == _bag(movie_jobs.ratings_plan(spark, odd_root))

@@ -1,14 +1,17 @@
-"""The warehouse: versioned writes behind a pointer, schema guard, formats and file counts."""
+"""The warehouse: snapshots, schema guard, batches, formats and file counts."""
 
 from __future__ import annotations
 
+import math
 import os
+import random
 
 import pytest
 
 from tierflow.operators.frame import cast_columns
 from tierflow.functions.parse import int_text
-from tierflow.sources.tables import SchemaChangeError, Warehouse, read_source
+from tierflow.sources.tables import create_text, read_source, read_text
+from tierflow.sources.warehouse import ConflictError, SchemaChangeError, Warehouse, small_tail
 
 
 def test_second_write_replaces_rows_and_guards_schema(spark, small_root, tmp_path):
@@ -26,12 +29,12 @@ def test_fixed_file_count_and_other_formats(spark, small_root, tmp_path):
     wh = Warehouse(str(tmp_path))
     customers = read_source(spark, small_root, "customer")
     wh.overwrite(customers, "bronze", "one", files=1)
-    version = wh.current(spark, "bronze", "one")["version"]
+    version = wh.snapshot(spark).table("bronze", "one").batches[0].folder
     parts = [f for f in os.listdir(tmp_path / "bronze" / "one" / version) if f.startswith("part-")]
     assert len(parts) == 1
     stored = wh.overwrite(customers, "bronze", "as_orc", format="orc")
     assert stored.count() == customers.count()
-    assert wh.current(spark, "bronze", "as_orc")["format"] == "orc"
+    assert wh.snapshot(spark).table("bronze", "as_orc").format == "orc"
 
 
 def test_cast_columns_strict(spark):
@@ -43,3 +46,64 @@ def test_cast_columns_strict(spark):
     with pytest.raises(PySparkException):
         cast_columns(df, {"y": int_text}, strict=True).collect()
     assert cast_columns(df.where("y <> 'x'"), {"y": int_text}, strict=True).count() == 2
+
+
+def test_snapshots_show_several_tables_at_once(spark, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    rows = lambda n: spark.range(n)
+    counts = lambda snapshot: [snapshot.read(spark, "silver", t).count() for t in ("a", "b")]
+    for n in (3, 5):
+        stage = wh.stage(spark)
+        stage.overwrite(rows(n), "silver", "a")
+        if n == 5:
+            assert counts(wh.snapshot(spark)) == [3, 3]
+        assert stage.overwrite(stage.read(spark, "silver", "a"), "silver", "b").count() == n
+        stage.publish(spark)
+    assert counts(wh.snapshot(spark)) == [5, 5] and counts(wh.snapshot(spark, 1)) == [3, 3]
+    assert wh.restore(spark, 1).number == 3
+    assert counts(wh.snapshot(spark)) == [3, 3] and counts(wh.snapshot(spark, 2)) == [5, 5]
+    with pytest.raises(FileNotFoundError):
+        wh.snapshot(spark, 4)
+
+
+def test_a_stage_notices_other_writers(spark, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    wh.overwrite(spark.range(3), "silver", "a")
+    reader, other = wh.stage(spark), wh.stage(spark)
+    reader.overwrite(reader.read(spark, "silver", "a"), "silver", "b")
+    other.overwrite(spark.range(1), "silver", "c")
+    wh.append(spark.range(4), "silver", "a")
+    other.publish(spark)
+    with pytest.raises(ConflictError):
+        reader.publish(spark)
+    assert wh.read(spark, "silver", "a").count() == 7 and set(wh.snapshot(spark).tables) == {"silver.a", "silver.c"}
+
+
+def test_only_one_writer_creates_a_file(spark, tmp_path):
+    path = f"file:{tmp_path}/folder/name"
+    assert create_text(spark, path, "é") and not create_text(spark, path, "b") and read_text(spark, path) == "é"
+    assert os.listdir(tmp_path / "folder") == ["name"]
+
+
+def test_latest_batch_replaces_whole_groups(spark, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    # Made-up rows: three batches with several rows of a key, one key NULL.
+    for rows in ([(1, "a"), (1, "a"), (2, "a"), (None, "a")], [(1, "b"), (None, "b")], [(1, "c"), (1, "d")]):
+        wh.append(spark.createDataFrame(rows, "k int, v string"), "gold", "t", keys=["k"])
+    expected = [(None, "b"), (1, "c"), (1, "d"), (2, "a")]
+    assert sorted(map(tuple, wh.read(spark, "gold", "t").collect()), key=str) == sorted(expected, key=str)
+    wh.compact(spark, "gold", "t", whole=True)
+    assert sorted(map(tuple, wh.read(spark, "gold", "t").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_merging_small_batches_keeps_few_and_rewrites_little():
+    made = random.Random(5)
+    for _ in range(2000):
+        sizes, rewritten, deliveries = [], 0, made.randrange(2, 60)
+        for _ in range(deliveries):
+            sizes.append(made.choice([1, made.randrange(1, 10), made.randrange(1, 1000), sum(sizes) // 2 + 1]))
+            merged = small_tail(sizes)
+            rewritten += sum(sizes[-merged:-1])
+            sizes[-merged:] = [sum(sizes[-merged:])]
+            assert len(sizes) <= 1 + math.log2(sum(sizes))
+        assert rewritten <= sum(sizes) * math.log2(deliveries)

@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 
 def _order(order_by: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
+    texts = {c: F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c).asc_nulls_last() for c in order_by if isinstance(c, str)}
+    return [texts[c] if isinstance(c, str) else c for c in order_by]
+
+
+def order_sql(order_by: Sequence[str]) -> str:
+    """The ORDER BY list of an order given as names."""
+    return ", ".join(f"`{c.lstrip('-')}` {'DESC' if c.startswith('-') else 'ASC'} NULLS LAST" for c in order_by)
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """One whole row per ``keys``: the first under ``order_by`` (strings sort ascending, NULLs last).
+    """One whole row per ``keys``: the first under ``order_by``.
 
+    A column name sorts ascending, with a minus before it descending; NULLs come last.
     NULL key values form one group, as in a GROUP BY.
     """
     w = Window.partitionBy(*keys).orderBy(*_order(order_by))

@@ -1,90 +1,28 @@
-"""Keyed merges into a stored table: keep each key's best version.
-
-The table is a list of batches, each a folder of Parquet files that is written
-once. A merge adds the rows of the new batch and then publishes the list, which
-is one small file that is replaced at once. A stop before that leaves the table
-as it was. Stored files are never rewritten, so unchanged keys aren't either.
-
-Reading picks the best row of each key under a total order. The result doesn't
-depend on how rows were dealt out to batches, on their order, or on whether a
-batch was added twice. ``compact`` rewrites a table that has many batches as one.
-"""
+"""Which rows of a delivery change a table that keeps the best row of each key."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierflow.operators.dedup import keep_best
-from tierflow.sources.tables import read_text, write_text
 
 STORED = "__stored"
 
 
-def _batches(spark: SparkSession, path: str) -> dict[str, str]:
-    """Folder of each published batch, by the name of the batch."""
-    return json.loads(read_text(spark, f"{path}/_batches") or "{}")
-
-
-def _publish(spark: SparkSession, path: str, batches: dict[str, str]) -> None:
-    write_text(spark, f"{path}/_batches", json.dumps(batches))
-
-
-def read_merged(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The merged table: for each key, the first row under ``order``. NULL is a key value like others."""
-    folders = [f"{path}/{folder}" for folder in _batches(spark, path).values()]
-    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    return keep_best(rows, keys, order)
+def rows_with_keys(rows: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``asked``. NULL is a key value like others."""
+    wanted = asked.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    return rows.join(wanted, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left_semi")
 
 
-def add_batch(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> None:
-    """Add the best rows of ``batch`` without reading the table. A batch of the same name is replaced."""
-    folder = f"batch-{uuid4().hex}"
-    keep_best(batch, keys, order).write.parquet(f"{path}/{folder}")
-    _publish(spark, path, _batches(spark, path) | {name: folder})
+def winning_rows(stored: DataFrame, arriving: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Arriving rows that come before the stored row of their key, at most one for each key.
 
-
-def add_batches(
-    spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], batch: Column
-) -> None:
-    """Add many batches with one job: ``batch`` names the one that a row belongs to, and must not be NULL."""
-    folder = f"batches-{uuid4().hex}"
-    named = rows.withColumn("__batch", batch.cast("string"))
-    best = keep_best(named, ["__batch", *keys], order)
-    best.hint("rebalance", "__batch").write.partitionBy("__batch").parquet(f"{path}/{folder}")
-    written = spark.read.parquet(f"{path}/{folder}").select(F.col("__batch").cast("string")).distinct() if rows.take(1) else None
-    names = sorted(r[0] for r in written.collect()) if written else []
-    _publish(spark, path, _batches(spark, path) | {name: f"{folder}/__batch={name}" for name in names})
-
-
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> int:
-    """Add those rows of ``batch`` that win against the stored row of their key; return how many.
-
-    On a tie the stored row stays, so a replayed batch or older versions add
-    nothing. Reads the stored rows of the batch's keys, which ``add_batch``
-    does without.
+    On a tie the stored row stays, so rows that arrive again win nothing.
     """
-    arriving = keep_best(batch, keys, order).withColumn(STORED, F.lit(0))
-    asked = batch.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
-    same_key = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-    stored = read_merged(spark, path, batch.schema, keys, order).join(asked, same_key, "left_semi")
-    both = stored.withColumn(STORED, F.lit(1)).unionByName(arriving)
-    winners = keep_best(both, keys, [*order, F.col(STORED).desc()]).where(F.col(STORED) == 0).drop(STORED)
-    folder = f"batch-{uuid4().hex}"
-    winners.write.parquet(f"{path}/{folder}")
-    added = spark.read.schema(batch.schema).parquet(f"{path}/{folder}").count()
-    if added:
-        _publish(spark, path, _batches(spark, path) | {folder: folder})
-    return added
-
-
-def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[Column]) -> None:
-    """Rewrite the table as one batch. Files of earlier batches stay for readers that began before."""
-    folder = f"batch-{uuid4().hex}"
-    read_merged(spark, path, schema, keys, order).write.parquet(f"{path}/{folder}")
-    _publish(spark, path, {folder: folder})
+    best = keep_best(arriving, keys, order).withColumn(STORED, F.lit(0))
+    both = rows_with_keys(stored, arriving, keys).withColumn(STORED, F.lit(1)).unionByName(best)
+    return keep_best(both, keys, [*order, f"-{STORED}"]).where(F.col(STORED) == 0).drop(STORED)

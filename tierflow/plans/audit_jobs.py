@@ -30,11 +30,11 @@ from tierflow.sources.tables import (
     CATALOG_TITLES,
     RATING_MERGED,
     RAW_TABLES,
-    Warehouse,
     read_source,
     run_folder,
     scratch_root,
 )
+from tierflow.sources.warehouse import Warehouse
 
 MATCH_CASES = (
     "id_match", "title_year_match", "unmatched", "id_miss_title_hit",

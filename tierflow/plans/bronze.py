@@ -22,7 +22,7 @@ from tierflow.functions.names import sanitize_names
 from tierflow.operators.aggregate import table_census
 from tierflow.plans.movies import RATING_YEARS
 from tierflow.sources.csv import add_lineage, base_name, read_header, read_raw_csv, read_yearly_csv, yearly_paths
-from tierflow.sources.tables import Warehouse
+from tierflow.sources.warehouse import Warehouse
 
 BRONZE = "bronze"
 TITLES_RAW = "titles_raw"

@@ -15,10 +15,10 @@ from tierflow.sources.tables import (
     CATALOG_CREDITS,
     CATALOG_TITLES,
     RATING_MERGED,
-    Warehouse,
     read_source,
     run_folder,
 )
+from tierflow.sources.warehouse import Warehouse
 
 
 def catalog_plan(spark: SparkSession, root: str, with_description: bool = False, with_director: bool = True) -> DataFrame:

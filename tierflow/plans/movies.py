@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.codes import bin_start, label_ranges, normalize_code
@@ -41,7 +41,7 @@ from tierflow.operators.frame import (
     drop_junk,
     keep_category,
 )
-from tierflow.operators.match import flag_match, match_with_fallback, prefer_source
+from tierflow.operators.match import attach_lookup, flag_match, match_with_fallback, prefer_source
 
 RATING_YEARS = tuple(range(2010, 2026))
 
@@ -67,12 +67,15 @@ def clean_credits(credits: DataFrame) -> DataFrame:
     return df.withColumn("personNum", bigint_text("personId"))
 
 
-def director_lookup(credits: DataFrame) -> DataFrame:
+def director_lookup(credits: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One director per title id: smallest numeric person id (non-numbers last), then name.
 
     Returns ``(id, directorPersonId, director)``. Input is raw or bronze credits.
+    ``only`` has the ids to look up, all if None.
     """
     directors = keep_category(clean_credits(credits), "role", "DIRECTOR")
+    if only is not None:
+        directors = directors.join(only, "id", "left_semi")
     best = first_per_group(
         directors,
         ["id"],
@@ -113,28 +116,21 @@ def typed_catalog_movies(titles: DataFrame) -> DataFrame:
 TIE_TEXT = "description"
 
 
-def catalog_order(columns: Sequence[str], with_text: bool = True) -> list[Column]:
+def catalog_order(columns: Sequence[str], with_text: bool = True) -> list[str]:
     """Winner order among catalogue movies of one (titleNorm, releaseYear).
 
     Score, votes, id and landing time decide; the remaining output columns
     make the pick deterministic when rows differ only there, the long
     description last of all.
     """
-    order = [
-        F.col("imdbScore").desc_nulls_last(),
-        F.col("imdbVotes").desc_nulls_last(),
-        F.col("netflixId").asc_nulls_last(),
-    ]
-    if "landedAt" in columns:
-        order.append(F.col("landedAt").desc_nulls_last())
+    landed = ["-landedAt"] if "landedAt" in columns else []
     rest = [c for c in SILVER_CATALOG_COLUMNS if c not in ("netflixId", "director", TIE_TEXT)]
-    order += [F.col(c).asc_nulls_last() for c in rest]
-    if with_text:
-        order.append(F.col(TIE_TEXT).asc_nulls_last())
-    return order
+    return ["-imdbScore", "-imdbVotes", "netflixId", *landed, *rest, *([TIE_TEXT] if with_text else [])]
 
 
-def silver_catalog(titles: DataFrame, credits: DataFrame | None, with_description: bool = True) -> DataFrame:
+def silver_catalog(
+    titles: DataFrame, credits: DataFrame | None, with_description: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """``silver.catalog_movies``: one cleaned catalogue movie per (titleNorm, releaseYear) with its director.
 
     Without ``with_description`` the description is NULL and never read: rows
@@ -142,7 +138,7 @@ def silver_catalog(titles: DataFrame, credits: DataFrame | None, with_descriptio
     column of the result is the same, while scans and shuffles skip the
     longest text of the table. Downstream tables that do not carry the
     description use this form. Without ``credits``, the director is NULL and
-    the credits are not read.
+    the credits are not read. ``keep`` names further columns to keep.
     """
     movies = typed_catalog_movies(titles)
     if not with_description:
@@ -151,11 +147,14 @@ def silver_catalog(titles: DataFrame, credits: DataFrame | None, with_descriptio
     # join only the winners to the director lookup.
     best = keep_best(movies, ["titleNorm", "releaseYear"], catalog_order(movies.columns, with_description))
     if credits is None:
-        return best.withColumn("director", F.lit(None).cast("string")).select(*SILVER_CATALOG_COLUMNS)
-    with_director = best.join(
-        director_lookup(credits).select(F.col("id").alias("netflixId"), "director"), "netflixId", "left"
-    )
-    return with_director.select(*SILVER_CATALOG_COLUMNS)
+        return best.withColumn("director", F.lit(None).cast("string")).select(*SILVER_CATALOG_COLUMNS, *keep)
+    return with_director(best, credits).select(*SILVER_CATALOG_COLUMNS, *keep)
+
+
+def with_director(catalog: DataFrame, credits: DataFrame, few: bool = False) -> DataFrame:
+    """Catalogue movies with their ``director``; NULL without a credit. If they are ``few``, other credits are left out first."""
+    only = catalog.select(F.col("netflixId").alias("id")) if few else None
+    return attach_lookup(catalog, director_lookup(credits, only).select(F.col("id").alias("netflixId"), "director"), "netflixId")
 
 
 def typed_rating_listings(merged: DataFrame, years: Sequence[int] = RATING_YEARS) -> DataFrame:
@@ -174,21 +173,13 @@ def typed_rating_listings(merged: DataFrame, years: Sequence[int] = RATING_YEARS
     return df.withColumn("fileYear", F.col("fileYear").cast("int"))
 
 
-def rating_order() -> list[Column]:
-    """Winner order among ratings listings of one (titleNorm, releaseYear)."""
-    return [
-        F.col("imdbRating").desc_nulls_last(),
-        F.col("imdbVotes").desc_nulls_last(),
-        F.col("imdbId").asc_nulls_last(),
-        F.col("fileYear").asc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-        F.col("runtimeMinutes").asc_nulls_last(),
-    ]
+# Winner order among ratings listings of one (titleNorm, releaseYear).
+RATING_ORDER = ("-imdbRating", "-imdbVotes", "imdbId", "fileYear", "title", "runtimeMinutes")
 
 
 def silver_ratings(merged: DataFrame, years: Sequence[int] = RATING_YEARS) -> DataFrame:
     """``silver.rating_movies``: one ratings listing per (titleNorm, releaseYear)."""
-    best = keep_best(typed_rating_listings(merged, years), ["titleNorm", "releaseYear"], rating_order())
+    best = keep_best(typed_rating_listings(merged, years), ["titleNorm", "releaseYear"], RATING_ORDER)
     return best.select(*SILVER_RATING_COLUMNS)
 
 
@@ -197,8 +188,8 @@ def pair_catalog_ratings(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     return match_with_fallback(catalog, ratings, "imdbId", "imdbId", ["titleNorm", "releaseYear"])
 
 
-def unify(paired: DataFrame) -> DataFrame:
-    """Merge a paired frame into unified rows: rating fields prefer the ratings site."""
+def unify(paired: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Merge a paired frame into unified rows: rating fields prefer the ratings site. ``keep`` names further columns."""
     merged = paired.withColumns(
         {
             "imdbRating": prefer_source(F.col("r_imdbRating"), F.col("imdbScore")),
@@ -206,12 +197,12 @@ def unify(paired: DataFrame) -> DataFrame:
             "hasImdbMatch": flag_match(F.col("r_imdbId")),
         }
     )
-    return drop_junk(merged.select(*UNIFIED_COLUMNS), "title")
+    return drop_junk(merged.select(*UNIFIED_COLUMNS, *keep), "title")
 
 
-def silver_unified(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+def silver_unified(catalog: DataFrame, ratings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``silver.movies``: every catalogue movie with its ratings partners, at least one row each."""
-    return unify(pair_catalog_ratings(catalog, ratings))
+    return unify(pair_catalog_ratings(catalog, ratings), keep)
 
 
 def gold_model(unified: DataFrame) -> DataFrame:

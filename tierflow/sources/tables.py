@@ -1,18 +1,15 @@
-"""Reading source tables and storing layer tables.
+"""Source tables, small shared files, and the folder for intermediate tables.
 
 Source tables are Parquet files or folders named ``<root>/<name>.parquet``.
-Layer tables are stored under a warehouse folder the caller names; a write
-goes to a fresh version folder and becomes visible only when a small pointer
-file is replaced, so a stopped job never leaves a partial table behind and a
-rerun simply writes a new version.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import uuid
-from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,10 +47,6 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(StructType.fromJson(json.loads(_SCHEMAS[key]))).parquet(path)
 
 
-class SchemaChangeError(ValueError):
-    """An overwrite would silently change a stored table's schema."""
-
-
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,26 +54,46 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small file atomically: write a sibling, then rename it over the target."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its whole text, or return False if there is one already.
+
+    Of several writers at once only one succeeds.
+    """
     jvm, fs, target = _jvm_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    fs.mkdirs(target.getParent())
+    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+    if fs.getScheme() == "file":
+        with open(local_path(unfinished), "x", encoding="utf-8") as file:
+            file.write(text)
+        try:
+            # Unlike renaming, linking fails if the target exists.
+            os.link(local_path(unfinished), local_path(path))
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(local_path(unfinished))
+        return True
+    source = jvm.org.apache.hadoop.fs.Path(unfinished)
+    out = fs.create(source, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        # Hadoop rename does not overwrite; FileContext.rename with OVERWRITE does so atomically.
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-        )
-        opts = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        arr[0] = opts
-        fc.rename(tmp, target, arr)
-    else:
-        fs.rename(tmp, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(source, target, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in str(error.java_exception):
+            raise
+        fs.delete(source, False)
+        return False
+    return True
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    _, fs, path = _jvm_fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -101,81 +114,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Layer tables under one shared folder: ``<root>/<layer>/<table>/``.
-
-    Each table folder holds version folders and a ``_current`` pointer that
-    names the committed version with its schema.
-    """
-
-    root: str
-
-    def table_dir(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
-
-    def create_layer(self, spark: SparkSession, layer: str) -> None:
-        """Create the layer's folder if missing (the schema of a catalog)."""
-        jvm, fs, path = _jvm_fs(spark, f"{self.root.rstrip('/')}/{layer}")
-        fs.mkdirs(path)
-
-    def _pointer(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/_current"
-
-    def current(self, spark: SparkSession, layer: str, table: str) -> dict | None:
-        text = read_text(spark, self._pointer(layer, table))
-        return json.loads(text) if text else None
-
-    def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return self.current(spark, layer, table) is not None
-
-    def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        """Scan the committed version of a table."""
-        info = self.current(spark, layer, table)
-        if info is None:
-            raise FileNotFoundError(f"table {layer}.{table} does not exist")
-        schema = StructType.fromJson(info["schema"])
-        fmt = info.get("format", "parquet")
-        return spark.read.schema(schema).format(fmt).load(f"{self.table_dir(layer, table)}/{info['version']}")
-
-    def overwrite(
-        self,
-        df: DataFrame,
-        layer: str,
-        table: str,
-        replace_schema: bool = False,
-        files: int | None = None,
-        format: str = "parquet",
-    ) -> DataFrame:
-        """Replace a table's rows, creating the layer if missing.
-
-        Without ``replace_schema`` an overwrite that would change the stored
-        schema raises :class:`SchemaChangeError` and leaves the table as it
-        was. ``files`` fixes the number of output files; otherwise Spark's
-        rebalance hint sizes them, so one writer never takes the whole table.
-        Returns the stored table.
-        """
-        spark = df.sparkSession
-        self.create_layer(spark, layer)
-        current = self.current(spark, layer, table)
-        if current is not None and not replace_schema:
-            stored = StructType.fromJson(current["schema"])
-            if [(f.name, f.dataType) for f in stored.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
-                raise SchemaChangeError(
-                    f"overwrite of {layer}.{table} would change its schema from "
-                    f"{stored.simpleString()} to {df.schema.simpleString()}"
-                )
-        version = f"v-{uuid.uuid4().hex}"
-        out = df.repartition(files) if files else df.hint("rebalance")
-        out.write.mode("errorifexists").format(format).save(f"{self.table_dir(layer, table)}/{version}")
-        write_text(
-            spark,
-            self._pointer(layer, table),
-            json.dumps({"version": version, "format": format, "schema": json.loads(df.schema.json())}),
-        )
-        return self.read(spark, layer, table)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, which also holds intermediate tables.
 
@@ -203,24 +141,5 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Filesystem path for a ``file:`` URI or a plain path (used by single-file helpers only)."""
+    """The plain path of a ``file:`` URI or a plain path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = [
-    "CATALOG_CREDITS",
-    "CATALOG_TITLES",
-    "RATING_DETAILS",
-    "RATING_MERGED",
-    "RATING_MOVIES",
-    "RAW_TABLES",
-    "SchemaChangeError",
-    "Warehouse",
-    "local_path",
-    "read_source",
-    "read_text",
-    "run_folder",
-    "scratch_root",
-    "source_path",
-    "write_text",
-]

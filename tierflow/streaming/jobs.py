@@ -5,13 +5,14 @@ and neither loses nor repeats rows:
 
 * the file sink records every committed batch in its own log, so a batch
   replayed after a stop is written once;
-* ``foreachBatch`` sinks here are idempotent (keyed merges and partition
-  overwrites), so a replayed batch changes nothing.
+* stored tables remember which batches of which stream they have, so a
+  replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.names import sanitize_names
-from tierflow.operators.merge import add_batch
 from tierflow.sources.csv import CSV_OPTIONS, LINEAGE, YEAR_FOLDER
+from tierflow.sources.tables import read_text
+from tierflow.sources.warehouse import Warehouse
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -84,19 +86,28 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates()
 
 
-def upsert_stream(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    keys: Sequence[str],
-    order,
-    available_now: bool = True,
+def deliver_stream(
+    stream: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, tuple[str, int]], object], available_now: bool = True
 ) -> StreamingQuery:
-    """Merge every micro-batch into the keyed table at ``table_path``. A replayed batch replaces itself."""
+    """Hand every micro-batch to ``deliver``, with the stream and the number of the batch as its delivery id.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        add_batch(batch.sparkSession, table_path, batch, keys, order, f"stream-{batch_id}")
+    The id of a stream belongs to its checkpoint. So a batch that is repeated
+    after a stop has the same delivery id, and batches of other streams don't.
+    """
+
+    def each(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        deliver(batch, (f"stream {stream_id}", number))
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def store_stream(
+    stream: DataFrame, warehouse: Warehouse, layer: str, table: str, checkpoint: str,
+    keys: Sequence[str] = (), order: Sequence[str] = (), available_now: bool = True,
+) -> StreamingQuery:
+    """Add every micro-batch to a stored table, each exactly once. With ``keys`` the table keeps each key's best row."""
+    add = lambda batch, delivery: warehouse.append(batch, layer, table, delivery, keys, order)
+    return deliver_stream(stream, checkpoint, add, available_now)
