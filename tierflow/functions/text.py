@@ -67,3 +67,13 @@ def is_kept_title(x: str) -> Column:
 def list_items(x: str) -> Column:
     """Items of list text such as ``['drama', 'crime']``: the texts between single quotes."""
     return F.expr(f"regexp_extract_all({ref(x)}, {literal("'([^']*)'")}, 1)")
+
+
+def quoted_items(x: str) -> Column:
+    """The distinct items of a list text in single or double quotes, trimmed of spaces; blank ones are skipped.
+
+    An item ends at the next quote of the kind that it began with, so ``"D'Arcy"`` is one.
+    """
+    either = literal("'[^']*'|" + '"[^"]*"')
+    items = F.transform(F.expr(f"regexp_extract_all({ref(x)}, {either}, 0)"), lambda item: F.trim(F.substring(item, F.lit(2), F.length(item) - 2)))
+    return F.array_distinct(F.filter(items, lambda item: item != ""))

@@ -23,7 +23,7 @@ from tierflow.functions.parse import (
     vote_count,
     year_with_fallback,
 )
-from tierflow.functions.text import blank_to_null_col, is_kept_title, match_key_sql
+from tierflow.functions.text import blank_to_null_col, is_kept_title, match_key_sql, quoted_items
 from tierflow.plans.movie_jobs import gold_plan
 from tierflow.plans.movies import RATING_YEARS
 from tierflow.plans.rule_jobs import clean_title
@@ -139,3 +139,32 @@ def master_records_frame(families: Sequence[tuple[str, DataFrame]], years: Seque
 def ratings_master_records(spark: SparkSession, root: str) -> DataFrame:
     """One complete record per ratings id from the site's merged, movie and details listings."""
     return master_records_frame([(t, read_source(spark, root, t)) for t in (RATING_MERGED, RATING_MOVIES, RATING_DETAILS)])
+
+
+def studio_box_office_frame(details: DataFrame, years: Sequence[int] = RATING_YEARS) -> DataFrame:
+    """Worldwide gross per production company and currency, and its ratio to the budgets in the same currency.
+
+    A film counts in full for each of its companies, with its latest readable gross and budget.
+    """
+    linked = _linked(details, years)
+    films = linked.groupBy("imdbId").agg(
+        _latest("gross_worldwide", money_amount("gross_worldwide").isNotNull()).alias("gross"),
+        _latest("budget", money_amount("budget").isNotNull()).alias("budget"),
+    )
+    money = films.where(F.col("gross").isNotNull()).select(
+        "imdbId", money_amount("gross").alias("gross"), money_currency("gross").alias("currency"),
+        F.when(money_currency("budget").eqNullSafe(money_currency("gross")), money_amount("budget")).alias("budget"),
+    )
+    companies = linked.select("imdbId", F.explode(quoted_items("production_companies")).alias("company")).distinct()
+    total = lambda c: F.sum(c.cast("decimal(28,0)")).cast("decimal(38,0)")
+    spent = total(F.col("budget"))
+    earned = total(F.when(F.col("budget").isNotNull(), F.col("gross")))
+    return companies.join(money, "imdbId").groupBy("company", "currency").agg(
+        F.count(F.lit(1)).alias("films"), total(F.col("gross")).alias("gross"),
+        F.when(spent != 0, earned.cast("double") / spent.cast("double")).alias("gross_per_budget"),
+    )
+
+
+def studio_box_office(spark: SparkSession, root: str) -> DataFrame:
+    """What each production company's films grossed worldwide, by currency."""
+    return studio_box_office_frame(read_source(spark, root, RATING_DETAILS))

@@ -80,3 +80,25 @@ FROM (
   FROM rating_details WHERE {_LINKED}
 ) GROUP BY imdbId
 """
+
+_ITEM = """unnest(regexp_extract_all(production_companies, '''[^'']*''|"[^"]*"'))"""
+
+
+def _latest_money(column: str) -> str:
+    return f"""SELECT regexp_extract(movie_link, 'tt[0-9]+', 0) AS id, {_amount(column)} AS amount, {_currency(column)} AS currency
+    FROM rating_details WHERE {_LINKED} AND {_amount(column)} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_year DESC, landed_at DESC, {column}) = 1"""
+
+
+STUDIO_BOX_OFFICE_SQL = f"""
+WITH gross AS ({_latest_money('gross_worldwide')}), budget AS ({_latest_money('budget')}),
+companies AS (SELECT DISTINCT id, trim(item[2:-2]) AS company
+              FROM (SELECT regexp_extract(movie_link, 'tt[0-9]+', 0) AS id, {_ITEM} AS item FROM rating_details WHERE {_LINKED})
+              WHERE trim(item[2:-2]) <> ''),
+films AS (SELECT company, g.currency, g.amount AS gross, b.amount AS budget FROM companies JOIN gross g USING (id)
+          LEFT JOIN budget b ON b.id = companies.id AND b.currency IS NOT DISTINCT FROM g.currency)
+SELECT company, currency, count(*) AS films, CAST(sum(gross) AS DECIMAL(38, 0)) AS gross,
+       CASE WHEN sum(budget) <> 0
+            THEN CAST(sum(gross) FILTER (budget IS NOT NULL) AS DOUBLE) / CAST(sum(budget) AS DOUBLE) END AS gross_per_budget
+FROM films GROUP BY company, currency
+"""
