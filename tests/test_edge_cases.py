@@ -57,3 +57,15 @@ def test_null_profile_of_an_empty_table(spark):
     assert got == {
         ("empty", "a", 0, 0, 0, 0), ("empty", "b", 0, 0, 0, 0), ("filled", "a", 3, 1, 1, 2), ("filled", "b", 3, 1, 0, 1),
     }
+
+
+def test_scores_beyond_decimals_are_compared(spark):
+    from tierflow.plans.audit_jobs import score_disagreement_frame
+
+    # Made-up scores: one far too large for a decimal, one exactly a point apart, one less.
+    catalog = spark.createDataFrame(
+        [("a", "t1", 1e25), ("b", "t2", 8.2), ("c", "t3", 7.0), ("d", "t4", None)], "netflixId string, imdbId string, imdbScore double"
+    ).selectExpr("*", "'x' AS titleNorm", "2000 AS releaseYear")
+    ratings = spark.createDataFrame([("t1", 5.0), ("t2", 7.2), ("t3", 7.9), ("t4", 1.0)], "imdbId string, imdbRating double")
+    found = score_disagreement_frame(catalog, ratings.selectExpr("*", "'y' AS titleNorm", "2000 AS releaseYear"))
+    assert {r.netflixId for r in found.collect()} == {"a", "b"}

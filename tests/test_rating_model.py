@@ -38,7 +38,7 @@ def test_few_rated_movies(spark):
     blank = (None,) * 5
     assert set(_estimates(spark, [("a", None, *blank), ("b", None, *blank)]).values()) == {None}
     one = _estimates(spark, [("a", 7.0, *blank), ("a", 8.0, *blank), *[(f"b{i}", None, *blank) for i in range(20)]])
-    assert one["a"] is None
+    assert one["a"] is None and all(abs(one[f"b{i}"] - 7.5) < 1e-6 for i in range(20))
     for i in range(6):
         two = _estimates(spark, [("a", 7.0, *blank), (f"b{i}", 5.0, *blank), (None, None, *blank)])
         assert abs(two["a"] - 5.0) < 1e-6 and abs(two[f"b{i}"] - 7.0) < 1e-6 and two[None] is not None

@@ -100,9 +100,9 @@ def score_disagreement_frame(catalog: DataFrame, ratings: DataFrame) -> DataFram
     """Paired movies whose catalogue score and ratings-site rating differ by one point or more."""
     paired = movies.pair_catalog_ratings(catalog, ratings)
     diff = F.col("r_imdbRating") - F.col("imdbScore")
-    # As decimals: 8.2 and 7.2 are a little less than one apart as doubles.
-    apart = F.abs(F.col("r_imdbRating").cast("decimal(20,9)") - F.col("imdbScore").cast("decimal(20,9)")) >= 1
-    return paired.where(apart).select(
+    # As decimals: 8.2 and 7.2 are a little less than one apart as doubles. Values beyond decimals stay doubles.
+    exact = F.abs(F.col("r_imdbRating").try_cast("decimal(20,9)") - F.col("imdbScore").try_cast("decimal(20,9)"))
+    return paired.where(F.coalesce(exact >= 1, F.abs(diff) >= 1)).select(
         "netflixId",
         F.col("r_imdbId").alias("imdbId"),
         F.col("imdbScore").alias("catalog_score"),
@@ -166,6 +166,9 @@ def unmatched_ratings(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_ratings_frame(*_catalog_ratings(spark, root, materialize=True))
 
 
+COPIES_AT_ONCE = 10_000
+
+
 def dedup_losers_frame(titles: DataFrame) -> DataFrame:
     """Every cleaned catalogue movie row that lost its (titleNorm, releaseYear) group.
 
@@ -208,9 +211,10 @@ def dedup_losers_frame(titles: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
     )
-    extra = copies.select(
-        "*", F.explode(F.array_repeat(F.lit(1), (F.col("n") - 1).cast("int"))).alias("_c")
-    ).drop("n", "_c")
+    # Expanded in two steps, so that no array is as long as the number of copies.
+    blocks = copies.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("n") - 2, F.lit(COPIES_AT_ONCE))))
+    block = F.least(F.col("n") - 1 - F.col("_first"), F.lit(COPIES_AT_ONCE)).cast("int")
+    extra = blocks.select("*", F.explode(F.array_repeat(F.lit(1), block)).alias("_c")).drop("n", "_first", "_c")
     return others.unionByName(extra)
 
 

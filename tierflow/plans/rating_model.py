@@ -54,6 +54,16 @@ def _fold_sums(rated: DataFrame, seed: int, width: int) -> dict[int, tuple[np.nd
     return found
 
 
+def _prediction(total: np.ndarray) -> Column:
+    """The rating by a model fitted to sums of products, within 0..10."""
+    # Shrink towards the mean: the constant itself isn't penalised.
+    penalty = RIDGE * total[0, 0] * np.eye(len(total) - 1)
+    penalty[0, 0] = 0.0
+    weights = np.linalg.lstsq(total[:-1, :-1] + penalty, total[:-1, -1], rcond=None)[0]
+    value = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(10.0))
+
+
 def estimated_ratings_frame(gold: DataFrame) -> DataFrame:
     """Every gold row with its rating and an estimate learned from other movies.
 
@@ -75,16 +85,12 @@ def estimated_ratings_frame(gold: DataFrame) -> DataFrame:
     estimate = F.lit(None).cast("double")
     for fold in range(FOLDS):
         others = [s for f, (s, _, _) in sums.items() if f != fold]
-        if not others:
-            continue
-        total = np.sum(others, axis=0)
-        count = total[0, 0]
-        # Shrink towards the mean: the constant itself isn't penalised.
-        penalty = RIDGE * count * np.eye(width - 1)
-        penalty[0, 0] = 0.0
-        weights = np.linalg.lstsq(total[:-1, :-1] + penalty, total[:-1, -1], rcond=None)[0]
-        value = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
-        estimate = F.when(_fold(seed) == fold, F.least(F.greatest(value, F.lit(0.0)), F.lit(10.0))).otherwise(estimate)
+        if others:
+            estimate = F.when(_fold(seed) == fold, _prediction(np.sum(others, axis=0))).otherwise(estimate)
+    if len(sums) == 1:
+        # All ratings are of one movie, so every other one may learn from them.
+        ((total, only, _),) = sums.values()
+        estimate = F.when(F.coalesce("netflixId", F.lit("")) != only, _prediction(total))
     return rows.select("netflixId", "imdbRating", estimate.alias("estimatedRating"))
 
 

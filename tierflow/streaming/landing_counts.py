@@ -1,116 +1,43 @@
-"""Running per-day landing counts of ratings listings, with late rows, from a stream in any order.
+"""Running counts of listings per landing day, with late rows, from a stream in any order.
 
-A row is late when it lands more than two days after the earliest landing
-of its year folder over the whole table. The earliest landing can still move
-earlier while rows stream in, so lateness is kept in state per folder year:
-
-* per landing day: its row count and its count of rows already known late
-  (a late row stays late, because the earliest landing only moves earlier);
-* the landing times of rows not yet late. These all lie within two days of
-  the current earliest landing, and are re-checked whenever it moves.
-
-After each micro-batch the folder years it touched are re-emitted in full
-and replace their partition of the output table, so a replayed batch writes
-the same rows again. The number of state partitions is fixed by
-``spark.sql.shuffle.partitions`` when the stream first starts.
+A row is late when it lands more than two days after the earliest landing of
+its year folder. That earliest landing may still move while rows stream in, so
+lateness is only decided when the counts are read. Each micro-batch is counted
+by folder and landing time, and these small counts are stored, each batch once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-LATE_MICROS = 2 * 86400 * 1_000_000
-DAY_MICROS = 86400 * 1_000_000
-OUTPUT_SCHEMA = "file_year int, day int, rows long, late_rows long"
-STATE_SCHEMA = (
-    "min_ts long, days array<int>, day_rows array<long>, day_late array<long>, "
-    "near_ts array<long>, near_cnt array<long>"
-)
-
-
-def _make_update(late_micros: int = LATE_MICROS, day_micros: int = DAY_MICROS):
-    """The per-folder-year state function, built here so it is shipped to the workers by value."""
 
-    def _update_counts(key, frames, state):
-        import numpy as np
-        import pandas as pd
+from tierflow.sources.warehouse import Warehouse
+from tierflow.streaming.jobs import deliver_stream
 
-        (file_year,) = key
-        if state.exists:
-            min_ts, days, rows, late, near_ts, near_cnt = state.get
-            day_rows = dict(zip(days, rows))
-            day_late = dict(zip(days, late))
-            near = dict(zip(near_ts, near_cnt))
-        else:
-            min_ts, day_rows, day_late, near = None, {}, {}, {}
-        arrived = [f["ts"].to_numpy(dtype="int64") for f in frames]
-        ts = np.concatenate(arrived) if arrived else np.empty(0, dtype="int64")
-        if len(ts):
-            batch_min = int(ts.min())
-            min_ts = batch_min if min_ts is None else min(min_ts, batch_min)
-            values, counts = np.unique(ts, return_counts=True)
-            for t, c in zip(values.tolist(), counts.tolist()):
-                d = t // day_micros
-                day_rows[d] = day_rows.get(d, 0) + c
-                near[t] = near.get(t, 0) + c
-        threshold = min_ts + late_micros
-        for t in [t for t in near if t > threshold]:
-            d = t // day_micros
-            day_late[d] = day_late.get(d, 0) + near.pop(t)
-        days = sorted(day_rows)
-        state.update(
-            (
-                min_ts,
-                days,
-                [day_rows[d] for d in days],
-                [day_late.get(d, 0) for d in days],
-                list(near.keys()),
-                list(near.values()),
-            )
-        )
-        yield pd.DataFrame(
-            {
-                "file_year": [file_year] * len(days),
-                "day": days,
-                "rows": [day_rows[d] for d in days],
-                "late_rows": [day_late.get(d, 0) for d in days],
-            }
-        )
-
-    return _update_counts
-
-
-def landing_count_updates(stream: DataFrame) -> DataFrame:
-    """Per micro-batch, the full (day, rows, late_rows) set of every folder year the batch touched."""
-    events = stream.select(F.col("file_year").cast("int").alias("file_year"), F.unix_micros("landed_at").alias("ts"))
-    return events.groupBy("file_year").applyInPandasWithState(
-        _make_update(), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+LATE_AFTER = "INTERVAL 2 DAYS"
+COUNTS = ("silver", "landing_counts")
 
 
-def write_landing_counts(updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Replace the touched folder years' partitions of the counts table after every micro-batch."""
+def count_landings(stream: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count the rows of every micro-batch and add the counts to the stored ones."""
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.repartition("file_year")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_year")
-            .parquet(table_path)
-        )
+    def add(batch: DataFrame, delivery: tuple[str, int]) -> None:
+        counted = batch.groupBy(F.col("file_year").cast("int").alias("file_year"), "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+        warehouse.append(counted, *COUNTS, delivery)
+        warehouse.compact(batch.sparkSession, *COUNTS)
 
-    writer = updates.writeStream.foreachBatch(replace).outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return deliver_stream(stream, checkpoint, add, available_now)
 
 
-def read_landing_counts(spark, table_path: str) -> DataFrame:
-    """The counts table as ``(landing_day, file_year, rows, late_rows)``."""
-    df = spark.read.schema("day int, rows long, late_rows long, file_year int").parquet(table_path)
-    return df.select(
-        F.expr("date_from_unix_date(day)").alias("landing_day"), "file_year", "rows", "late_rows"
+def read_landing_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """``(landing_day, file_year, rows, late_rows)`` of all rows so far; days are those of UTC."""
+    counts = warehouse.read(spark, *COUNTS)
+    earliest = counts.groupBy(F.col("file_year").alias("year")).agg(F.min("landed_at").alias("first"))
+    late = F.col("landed_at") > F.col("first") + F.expr(LATE_AFTER)
+    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(landed_at) / 86400000000) AS INT))")
+    return (
+        counts.join(earliest, F.col("file_year").eqNullSafe(F.col("year")))
+        .groupBy(day.alias("landing_day"), "file_year")
+        .agg(F.sum("rows").alias("rows"), F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).alias("late_rows"))
     )
