@@ -69,9 +69,10 @@ def test_passages_with_replaced_words(spark):
     found = decontaminate.overlaps(documents.drop("item"), "id", "text", benchmark, "item", "text").collect()
     assert sorted((-1 if r.id is None else r.id, r.item, r.first_word, r.n_same) for r in found) == [
         (-1, 70, 0, 40), (1, 70, 30, 40), (2, 70, 0, 36), (3, 71, 9, 5), (5, 70, 50, 15), (6, 70, 0, 40), (6, 70, 40, 40),
+        (7, 72, 0, 2),
     ]
     leaking = documents.where(decontaminate.has_overlap(F.col("text"), benchmark, "item", "text"))
-    assert {r.id for r in leaking.collect()} == {None, 1, 2, 3, 5, 6}
+    assert {r.id for r in leaking.collect()} == {None, 1, 2, 3, 5, 6, 7}
     assert decontaminate.overlaps(documents, "id", "text", benchmark.limit(0).withColumnRenamed("item", "i"), "i", "text").count() == 0
 
 
@@ -91,3 +92,24 @@ def test_parts_of_items_and_changed_lengths():
                 (_, which, *_, equal), = search(noise(7) + text + noise(7))
                 # Fewer than ten words are not similar by themselves, so the passage may end where the change is.
                 assert which == item and equal >= len(own) - 10
+
+
+def test_replaced_words_in_items_of_every_length():
+    made = random.Random(10)
+    words = [f"w{i}" for i in range(5000)]
+    for length in range(5, 21):
+        items = [made.sample(words, length) for _ in range(150)]
+        passages = decontaminate.Passages.of(pa.array([" ".join(i) for i in items]))
+        texts = []
+        for item in items:
+            places = made.sample(range(length), int(0.3 * length))
+            texts.append(made.choices(words, k=20) + ["new" if i in places else w for i, w in enumerate(item)] + made.choices(words, k=20))
+        found = {(row, item) for row, item, *_ in passages.search(pa.array([" ".join(t) for t in texts]))}
+        recall = sum((i, i) in found for i in range(150)) / 150
+        assert recall == 1 if length <= 12 else recall >= 0.9, (length, recall)
+
+
+def test_very_short_items_are_whole_texts():
+    passages = decontaminate.Passages.of(pa.array(["two plus two", "yes", "", None, "what is the capital of france"]))
+    texts = ["Two plus  TWO", "say two plus two", "yes", "yes yes", "", None, "so what was the capital of france then"]
+    assert [(row, item) for row, item, *_ in passages.search(pa.array(texts))] == [(0, 0), (2, 1), (6, 4)]

@@ -5,7 +5,7 @@ a passage is still found if words at ignored places were replaced. Seeds of
 the benchmark are looked up at every word of every text. Around a hit, the
 words of the benchmark item are compared with the text at the same distance,
 and the passage counts if it has a stretch of ``STRETCH`` words of which enough
-are the same, whatever share of the item that is. Within a stretch, the text may
+are the same, whatever share of the item that is, or if the whole item is similar. Within a stretch, the text may
 have a few words more or fewer at one place.
 """
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import lru_cache
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ from tierflow.llm.text_arrays import TextBlock, mix64, text_blocks, word_hashes
 MASKS = ("110110100", "101001101", "011100011")
 #: Finds the parts before and after an added or missing word, which can be shorter than the masks.
 UNBROKEN = "11111"
-#: An item with fewer words can't be told from chance and is not searched for.
+#: An item with fewer words can't be told from chance within a text. It has to be the whole text.
 LEAST_WORDS = 5
+#: Items of up to this many words have masks of their own length.
+SHORT_WORDS = 12
+#: Words that each of those masks looks at.
+SHORT_WEIGHT = 4
 #: Words that are compared for similarity; of a shorter item, all.
 STRETCH = 13
 #: Share of a stretch's words that a text must have at the right places.
@@ -40,6 +45,21 @@ PASS_BYTES = 16 << 20
 _FILTER_BITS = 22
 
 
+@lru_cache
+def short_masks(length: int, similarity: float) -> tuple[str, ...]:
+    """Masks over a whole item of ``length`` words. However the words are chosen that a similar text may have
+    replaced, one mask ignores them all."""
+    weight = min(length, SHORT_WEIGHT)
+    replaced = min(int(length * (1 - similarity) + 1e-9), length - weight)
+    open_sets = set(combinations(range(length), replaced))
+    masks = []
+    while open_sets:
+        kept = max(combinations(range(length), weight), key=lambda k: sum(not set(k) & set(s) for s in open_sets))
+        open_sets = {s for s in open_sets if set(kept) & set(s)}
+        masks.append("".join("01"[i in kept] for i in range(length)))
+    return tuple(masks)
+
+
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The seed that begins at each word, as far as the window fits."""
     out = np.full(max(len(words) - len(mask) + 1, 0), len(mask), np.uint64)
@@ -68,8 +88,8 @@ class Passages:
         found: dict[str, list] = {}
         for item, size in enumerate(sizes.tolist()):
             own = words[offsets[item] : offsets[item + 1]]
-            # An item shorter than the masks has to be there word for word.
-            for mask in (*MASKS, UNBROKEN) if size >= len(MASKS[0]) else ["1" * size] if size >= LEAST_WORDS else []:
+            masks = short_masks(size, similarity) if LEAST_WORDS <= size <= SHORT_WORDS else ["1" * size] if 0 < size < LEAST_WORDS else []
+            for mask in {*masks, *((*MASKS, UNBROKEN) if size >= len(MASKS[0]) else ())}:
                 seeds = _seeds(own, mask)
                 found.setdefault(mask, []).append((seeds, np.full(len(seeds), item), np.arange(len(seeds))))
         seeds = {}
@@ -89,6 +109,8 @@ class Passages:
             present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
             at = np.flatnonzero(present[own >> np.uint64(64 - _FILTER_BITS)])
             at = at[row[at] == row[at + len(mask) - 1]]
+            if len(mask) < LEAST_WORDS:
+                at = at[block.word_counts()[row[at]] == len(mask)]
             first, last = np.searchsorted(seeds, own[at], "left"), np.searchsorted(seeds, own[at], "right")
             times = last - first
             which = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
@@ -114,6 +136,9 @@ class Passages:
         least = self.similarity * size
         straight = _equal(own, text, begin)
         places = begin + np.arange(len(own))
+        if straight.sum() >= self.similarity * len(own):
+            # Replaced words can be spread so that the whole item is similar, but no stretch is.
+            size, least = len(own), self.similarity * len(own)
         if (found := _similar_part(straight, places, size, least)) or size < len(MASKS[0]):
             return found
         for shift in (s for n in range(1, SHIFTS + 1) for s in (n, -n)):
