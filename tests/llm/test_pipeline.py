@@ -26,4 +26,10 @@ def test_one_document_of_each_group_stays(spark, small_root):
     documents = spark.read.parquet(f"{small_root}/documents.parquet").limit(40)
     copies = documents.withColumn("doc_id", F.col("doc_id") + 1_000_000)
     kept = corpus_pipeline.drop_near_duplicates(spark, documents.unionAll(copies), small_root)
-    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents, small_root).collect()}
+    once = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents, small_root).collect()}
+    assert {r.doc_id for r in kept.collect()} == once
+    # Rows may repeat, and an id may be missing or stand for two texts.
+    nameless, wrong = documents.withColumn("doc_id", F.lit(None).cast("long")), documents.withColumn("doc_id", F.lit(0).cast("long"))
+    again = corpus_pipeline.drop_near_duplicates(spark, documents.unionAll(documents).unionAll(nameless), small_root)
+    assert sorted(r.doc_id for r in again.collect()) == sorted(once)
+    assert corpus_pipeline.drop_near_duplicates(spark, wrong.unionAll(nameless), small_root).count() == len(once)

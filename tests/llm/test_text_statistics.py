@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -122,7 +123,9 @@ def _fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_against_all_pairs(spark):
+@pytest.mark.parametrize("shared_rows", [simhash.SHARED_ROWS, 2])
+def test_near_duplicates_against_all_pairs(spark, monkeypatch, shared_rows):
+    monkeypatch.setattr(simhash, "SHARED_ROWS", shared_rows)
     random.seed(3)
     words = [f"w{i}" for i in range(50)]
     texts = [None, "", " ", "one two", "ONE\ttwo "]

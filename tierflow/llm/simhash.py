@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,6 +29,10 @@ from tierflow.sources.tables import scratch_root
 HASH_SEED = 42
 LEAF_SIZE = 24
 SHARD_ROWS = 50_000
+#: Prints that may share the value of a bit range before they are dealt out further.
+SHARED_ROWS = 20_000
+#: Share of all texts from which a fingerprint counts as common.
+COMMON_SHARE = 0.001
 
 
 def _single_spaced(block: TextBlock) -> tuple[bytes, np.ndarray, np.ndarray]:
@@ -142,24 +148,36 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     ``prints`` has one column, ``print``. Not every pair is returned, but each
     is connected through the links.
     """
-    ranges = radius + 1
-    edges = [64 * i // ranges for i in range(ranges + 1)]
-    shared = [
-        F.struct(
-            F.lit(i).alias("range"),
-            F.shiftrightunsigned("print", a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("shared"),
-        )
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))
-    ]
+    ranges = _bit_ranges(range(64), radius + 1)
+    shared = [F.struct(F.lit(i).alias("range"), _masked(bits).alias("shared")) for i, bits in enumerate(ranges)]
+    dealt = prints.select("print", F.inline(F.array(*shared)))
     shards = max(16, prints.count() // SHARD_ROWS)
+
+    # Too many prints may share a value. Within the radius, they also agree in one of as many ranges of their other bits.
+    hot = dealt.groupBy("range", "shared").agg(F.count("print").alias("n")).where(F.col("n") > SHARED_ROWS).drop("n").checkpoint()
+    if hot.take(1):
+        others = [_bit_ranges([b for b in range(64) if b not in bits], radius + 1) for bits in ranges]
+        again = [[F.xxhash64("shared", F.lit(j), _masked(bits)) for j, bits in enumerate(own)] for own in others]
+        pieces = F.array(*[F.array(*own) for own in again])[F.col("range")]
+        split = dealt.join(hot, ["range", "shared"], "left_semi").select("print", "range", F.explode(pieces).alias("shared"))
+        dealt = dealt.join(hot, ["range", "shared"], "left_anti").select("print", "range", "shared").unionAll(split)
     return (
-        prints.select("print", F.explode(F.array(*shared)).alias("r"))
-        .select("print", "r.range", "r.shared", F.pmod(F.xxhash64("r.shared"), F.lit(shards)).alias("shard"))
+        dealt.withColumn("shard", F.pmod(F.xxhash64("shared"), F.lit(shards)))
         .groupBy("range", "shard")
         .applyInArrow(lambda shard: _link_shard(shard, radius), "src long, dst long")
     )
 
 
+def _bit_ranges(bits: Sequence[int], count: int) -> list[Sequence[int]]:
+    edges = [len(bits) * i // count for i in range(count + 1)]
+    return [bits[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def _masked(bits: Iterable[int]) -> Column:
+    mask = sum(1 << bit for bit in bits)
+    return F.col("print").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
+
+
 def near_duplicates(texts: DataFrame, key: str, text: str, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of at most ``radius`` differing bits.
 
@@ -172,10 +190,14 @@ def near_duplicates(texts: DataFrame, key: str, text: str, shingle: int = 3, rad
     spark = texts.sparkSession
     scratch_root(spark)
     printed = texts.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("print")).checkpoint()
-    owners = printed.groupBy("print").agg(F.min("key").alias("owner")).checkpoint()
+    owners = printed.groupBy("print").agg(F.min("key").alias("owner"), F.count(F.lit(1)).alias("n")).checkpoint()
     links = fingerprint_links(owners.select("print"), radius).distinct().checkpoint()
     linked = links.select(F.explode(F.array("src", "dst")).alias("print")).distinct()
     nodes = owners.join(linked, "print").select(F.col("print").alias("node"), F.col("owner").alias("seed"))
     labels = connected_components(nodes, links).select(F.col("node").alias("print"), "label")
-    components = owners.join(labels, "print", "left").select("print", F.coalesce("label", "owner").alias("component"))
-    return printed.join(components, "print").select(F.col("key").alias(key), "print", "component")
+    components = owners.join(labels, "print", "left").select("print", "n", F.coalesce("label", "owner").alias("component")).checkpoint()
+    # At most 1 / COMMON_SHARE prints can be common. They go to every task, so their many copies needn't meet in one.
+    common = components.where(F.col("n") >= COMMON_SHARE * F.lit(max(printed.count(), 1)))
+    copies = printed.join(F.broadcast(common), "print")
+    others = printed.join(F.broadcast(common), "print", "left_anti").join(components, "print")
+    return copies.unionByName(others).select(F.col("key").alias(key), "print", "component")
