@@ -4,12 +4,12 @@ Each stage takes all documents that the one before it kept:
 
 1. ``quality`` drops documents that the rule ensemble finds poor.
 2. ``language`` drops documents whose language can't be told with confidence.
-3. ``near_duplicates`` keeps the document with the smallest id of each group of near copies.
+3. ``near_duplicates`` keeps one document of each group of near copies, the one with the smallest id.
 4. ``benchmark_leaks`` drops documents that hold a passage of the benchmark.
 5. ``tokens`` encodes what is left.
 
 A stage is a function of (spark, docs, sf_dir). ``docs`` has the columns of
-``documents``; others are passed on. ``sf_dir`` holds the tables ``labels``
+``documents``; all stages but the last pass others on. ``sf_dir`` holds the tables ``labels``
 and ``benchmark``. An empty table gives an empty result.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm import bpe_codec, decontaminate, language_id, quality_rules, queries, simhash
+from tierflow.operators.compare import row_hash
 from tierflow.sources.tables import run_folder
 
 
@@ -38,10 +39,15 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group. Documents without an id stay; rows with one id stay or go together."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=2)
-    copies = groups.where(F.col("doc_id") != F.col("component")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest id of each group; NULL comes last, and a hash of all columns decides between equal ids."""
+    named = docs.withColumn("__hash", row_hash(docs.columns))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "__hash").alias("place")
+    groups = simhash.near_duplicates(named.select(place, "text"), "place", "text", shingle=3, radius=2)
+    # Rows that are equal in all columns share a place. Only these few need to be compared again.
+    first = F.bool_and(F.col("place") == F.col("component")).alias("first")
+    marked = groups.groupBy("place.__hash").agg(first, F.count(F.lit(1)).alias("n")).where(~F.col("first") | (F.col("n") > 1)).checkpoint()
+    repeated = named.join(marked.where("first"), "__hash", "left_semi").dropDuplicates(["__hash"])
+    return named.join(marked, "__hash", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
