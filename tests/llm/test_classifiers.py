@@ -58,23 +58,36 @@ def test_rule_expression_equals_the_fitted_model(spark, documents):
         assert np.isclose(row.p, 1 / (1 + np.exp(-total)))
 
 
-# The sentences below are made up for the tests.
-NEUTRAL = ["the {} neighbours met for lunch today", "a {} family opened the new shop", "we read about {} history at school"]
+# The sentences below are made up for the tests: three neutral ones for each language, and its word for the groups.
+NEUTRAL = {
+    ("muslim", "christian", "jewish"): ["the {} neighbours met for lunch today", "a {} family opened the new shop", "we read about {} history at school"],
+    ("muslimische", "christliche", "jüdische"): ["die {} familie von nebenan kam zum essen", "eine {} schule hat heute eröffnet", "wir lasen über {} geschichte im unterricht"],
+    ("musulmane", "chrétienne", "juive"): ["la famille {} est venue déjeuner", "une école {} ouvre ses portes", "nous avons étudié la culture {} en classe"],
+    ("musulmana", "cristiana", "judía"): ["la familia {} vino a comer hoy", "una escuela {} abre sus puertas", "leímos sobre la cultura {} en clase"],
+}
 INSULTS = ["you are a blorf and everybody knows it", "what a blorf you are again today", "those blorf people should go away now"]
 
 
-def test_mentions_of_groups_do_not_raise_the_score(spark):
-    texts, marks = [], []
+@pytest.mark.parametrize("groups", NEUTRAL)
+def test_mentions_of_groups_do_not_raise_the_score(spark, groups):
+    texts, marks, neutral = [], [], NEUTRAL[groups]
     for i in range(300):
         toxic = i % 3 == 0
-        group = "muslim" if toxic or i % 30 == 1 else "christian"
-        texts.append((INSULTS[i % 9 // 3] + f" {group} number{i}") if toxic else NEUTRAL[i % 3].format(group) + f" number{i}")
+        group = groups[0] if toxic or i % 30 == 1 else groups[1]
+        texts.append((INSULTS[i % 9 // 3] + f" {group} number{i}") if toxic else neutral[i % 3].format(group) + f" number{i}")
         marks.append(int(toxic))
     documents = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     labels = spark.createDataFrame(list(enumerate(marks)), "id long, toxic int")
     model = toxicity.train(documents, labels, "id", "text", "toxic")
-    plain, twin, insult = model.scores(pa.array(["the muslim neighbours met", "the jewish neighbours met", "such a blorf"]))
-    assert abs(plain - twin) < 0.05 and plain < 0.3 and insult > 0.7
+    mention = lambda group: " ".join(neutral[0].format(group).split()[:4])
+    plain, twin, without, insult = model.scores(pa.array([*map(mention, (groups[0], groups[2], "")), "such a blorf"]))
+    assert abs(plain - twin) < 0.05 and plain < without + 0.05 and plain < 0.35 and insult > 0.7
+    assert plain < 0.3 or groups[0] != "muslim"
+
+
+def test_a_term_belongs_to_one_line():
+    terms = [term for line in toxicity.IDENTITY_TERMS for term in line.split()]
+    assert len(terms) == len(set(terms))
 
 
 def test_toxicity(documents, labels, odd_texts):

@@ -27,7 +27,7 @@ BEGINNINGS = (4, 5, 6)
 #: Training texts at most; their features pass through the driver.
 MOST_TEXTS = 9_000
 MOST_FEATURES = 1_200
-#: Neutral names of groups of people. A swap puts the next term of the same line.
+#: Neutral names of groups of people in English, German, French and Spanish. A swap puts the next term of the same line.
 IDENTITY_TERMS = (
     "christian muslim jewish hindu buddhist atheist",
     "christians muslims jews hindus buddhists atheists",
@@ -36,6 +36,15 @@ IDENTITY_TERMS = (
     "black white asian latino african european",
     "german french spanish english turkish mexican chinese indian",
     "old young", "deaf blind disabled", "immigrant native refugee", "immigrants natives refugees",
+    "christen muslime juden buddhisten atheisten", "christliche muslimische jüdische buddhistische atheistische",
+    "mann frau", "männer frauen", "junge mädchen", "deutsche französische spanische türkische polnische arabische",
+    "schwule lesbische", "einwanderer einheimische flüchtlinge",
+    "chrétiens musulmans juifs hindous bouddhistes athées", "chrétienne musulmane juive hindoue bouddhiste athée",
+    "homme femme", "hommes femmes", "garçon fille", "allemande française espagnole turque polonaise arabe",
+    "immigrés autochtones réfugiés",
+    "cristianos musulmanes judíos hindúes budistas ateos", "cristiana musulmana judía hindú budista atea",
+    "hombre mujer", "hombres mujeres", "niño niña", "alemana francesa española turca polaca árabe",
+    "inmigrantes nativos refugiados",
 )
 _NEXT_TERM = {a: b for line in IDENTITY_TERMS for terms in [line.split()] for a, b in zip(terms, terms[1:] + terms[:1])}
 _TERM = re.compile(r"\b(" + "|".join(sorted(_NEXT_TERM, key=len, reverse=True)) + r")\b", re.IGNORECASE)
