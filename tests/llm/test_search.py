@@ -33,6 +33,32 @@ def test_factor_one_is_exact_with_ties(spark):
         assert np.allclose([r.score for r in own], products[query, others], rtol=1e-12)
 
 
+def test_vectors_of_other_lengths_are_filled_with_zeros(spark):
+    vectors = {1: [1.0, 2.0, 0.5], 2: [3.0], 3: [0.0, 1.0], 4: [1.0, 1.0, 1.0]}
+    index = vantage_search.build_index(spark.createDataFrame(list(vectors.items()), "id long, v array<float>"), "id", "v", 3)
+    asked = spark.createDataFrame([(9, [1.0, 1.0, 1.0, 7.0]), (8, [0.0, 2.0])], "id long, v array<double>")
+    found = vantage_search.nearest(index, asked, "id", "v", 3).collect()
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in found} == {
+        (9, 1): (1, 3.5), (9, 2): (2, 3.0), (9, 3): (4, 3.0), (8, 1): (1, 4.0), (8, 2): (3, 2.0), (8, 3): (4, 2.0)
+    }
+
+
+def test_far_shards_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(vantage_search, "SHARD_ROWS", 200)
+    made = np.random.default_rng(3)
+    # Two far groups, and one of equal vectors that fills several shards.
+    vectors = np.concatenate([made.normal(size=(300, 4)) + 40, made.normal(size=(300, 4)) - 40, np.full((700, 4), 3.0)])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>")
+    index = vantage_search.build_index(frame, "id", "v", 5)
+    sent = sum(len(asking) for _, asking in index.shards_for(np.arange(600), vectors[:600], 5, 1.0))
+    assert sent < 0.7 * 600 * index.parts.sum() and index.parts.sum() > len(index.pivots)
+    found = vantage_search.nearest(index, frame.where("id % 50 = 7"), "id", "v", 5).collect()
+    products = np.einsum("ad,bd->ab", vectors, vectors)
+    for query in range(7, 1300, 50):
+        others = [i for i in np.lexsort((np.arange(1300), -products[query])) if i != query][:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == others
+
+
 def test_recall_with_a_smaller_factor(spark, small_root):
     frame = spark.read.parquet(f"{small_root}/embeddings.parquet")
     index = vantage_search.build_index(frame, "vec_id", "embedding", 20)

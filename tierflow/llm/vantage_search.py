@@ -1,9 +1,10 @@
 """Nearest vectors by inner product with vantage-point trees.
 
-Vectors are dealt out to shards. In each, a tree splits them by their
-distance from a vantage point into a near and a far half, again and again. A
-search leaves out a half if the triangle inequality, given the nearest
-vectors found so far, says that it can hold no nearer one.
+Vectors are dealt out to shards by the nearest of some pivots. In each shard, a
+tree splits them by their distance from a vantage point into a near and a far
+half, again and again. A search leaves out a half, or a whole shard, if the
+triangle inequality, given the nearest vectors known so far, says that it can
+hold no nearer one.
 
 A further coordinate gives all vectors the same length. Then the largest
 inner product is the smallest distance, for which the inequality holds.
@@ -13,18 +14,24 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.llm.sampling import hashed_sample
 from tierflow.sources.tables import scratch_root
 
 LEAF_SIZE = 128
 SHARD_ROWS = 65_536
 LEAST_SHARDS = 16
-QUERY_BLOCK = 8_192
+#: Pivots at most; cells with more vectors than a shard takes have several shards.
+MOST_CELLS = 1_024
+SAMPLE_ROWS = 8_192
+QUERY_BLOCK = 65_536
+QUERIES_AT_ONCE = 1_024
 
 
 def usable(vector: Column) -> Column:
@@ -151,66 +158,123 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, rest])
 
 
-def build_index(vectors: DataFrame, key: str, vector: str, neighbours: int) -> DataFrame:
-    """One row ``(shard, tree)`` for each shard, written to the checkpoint folder.
+@dataclass
+class VectorIndex:
+    """Trees of all vectors: ``trees`` has the rows ``(shard, tree)``, written to the checkpoint folder."""
+
+    trees: DataFrame
+    #: Centre of each cell, the greatest distance of its vectors from it, and its first shard and number of shards.
+    pivots: np.ndarray
+    radii: np.ndarray
+    first: np.ndarray
+    parts: np.ndarray
+    longest: float
+    #: Some vectors, whose scores tell how near the nearest ones are at least.
+    sample_ids: np.ndarray
+    sample: np.ndarray
+
+    def shards_for(self, own_ids: np.ndarray, queries: np.ndarray, count: int, factor: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard with the queries that it may hold one of the ``count`` nearest of."""
+        known = _products(queries, self.sample)
+        known[self.sample_ids[None, :] == own_ids[:, None]] = -np.inf
+        least = np.partition(known, -count, axis=1)[:, -count] if known.shape[1] >= count else np.full(len(queries), -np.inf)
+        squares = (queries**2).sum(axis=1) + self.longest**2
+        reach = factor * np.sqrt(np.maximum(squares - 2 * least, 0)) + 1e-9
+        from_pivot = np.sqrt(np.maximum(squares[:, None] - 2 * _products(queries, self.pivots[:, :-1]), 0))
+        for cell in np.flatnonzero(self.parts):
+            asking = np.flatnonzero(from_pivot[:, cell] - self.radii[cell] <= reach)
+            for part in range(self.parts[cell]):
+                yield int(self.first[cell] + part), asking
+
+
+def _filled(vector: str, length: int) -> Column:
+    """The vector with exactly ``length`` components; missing ones are zero."""
+    double = F.col(vector).cast("array<double>")
+    return F.slice(F.concat(double, F.array_repeat(F.lit(0.0), length)), 1, length)
+
+
+def build_index(vectors: DataFrame, key: str, vector: str, neighbours: int) -> VectorIndex | None:
+    """Index the vectors by cells around sampled pivots, with one tree or more for each; None if there are none.
 
     ``neighbours`` is the most that a search will ask for. Vectors that are
-    not ``usable`` or shorter than the longest take no part. Keys are integers;
-    rows with a NULL key take no part.
+    not ``usable`` take no part. Missing components of short ones count as
+    zero. Keys are integers; rows with a NULL key take no part.
     """
     scratch_root(vectors.sparkSession)
-    rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")
-    )
-    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    count, longest, size = rows.agg(F.count("id"), F.sqrt(F.max(square)), F.max(F.size("v"))).first()
-    shards = max(LEAST_SHARDS, -(-count // SHARD_ROWS))
+    usable_rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector)))
+    square = F.aggregate(F.col(vector).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    count, longest, length = usable_rows.agg(F.count(key), F.sqrt(F.max(square)), F.max(F.size(vector))).first()
+    if not count:
+        return None
+    rows = usable_rows.select(F.col(key).cast("long").alias("id"), _filled(vector, length).alias("v"))
+    picked = hashed_sample(rows, "id", SAMPLE_ROWS, count).toArrow()
+    if not len(picked):
+        picked = rows.limit(1).toArrow()
+    sample_ids, sample = picked["id"].to_numpy(), _matrix(picked["v"])
+    cells = max(LEAST_SHARDS, min(MOST_CELLS, -(-count // SHARD_ROWS)))
+    pivots = _lifted(np.unique(np.random.default_rng(7).permutation(sample)[:cells], axis=0), longest)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _lifted(_matrix(batch["v"]), longest)
+            cell = ((pivots**2).sum(axis=1) - 2 * own @ pivots.T).argmin(axis=1)
+            distance = np.linalg.norm(own - pivots[cell], axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32()), pa.array(distance)], ["id", "v", "cell", "distance"])
+
+    located = rows.mapInArrow(locate, "id long, v array<double>, cell int, distance double").checkpoint()
+    radii, parts = np.zeros(len(pivots)), np.zeros(len(pivots), int)
+    for cell, held, radius in located.groupBy("cell").agg(F.count("id"), F.max("distance")).collect():
+        radii[cell], parts[cell] = radius * (1 + 1e-9) + 1e-6, -(-held // SHARD_ROWS)
+    first = np.cumsum(parts) - parts
 
     def build(shard: pa.Table) -> pa.Table:
         tree = VantageTree.build(shard["id"].to_numpy(), _matrix(shard["v"]), longest, neighbours + 1)
         return pa.table({"shard": shard["shard"][:1], "tree": pa.array([tree.to_bytes()], pa.binary())})
 
-    dealt = rows.where(F.size("v") == F.lit(size)).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("shard").applyInArrow(build, "shard int, tree binary").checkpoint()
+    of_cell = lambda numbers: F.array(*map(F.lit, np.maximum(numbers, 0).tolist()))[F.col("cell")]
+    shard = (of_cell(first) + F.pmod(F.xxhash64("id"), of_cell(np.maximum(parts, 1)))).cast("int")
+    trees = located.withColumn("shard", shard).groupBy("shard").applyInArrow(build, "shard int, tree binary").checkpoint()
+    return VectorIndex(trees, pivots, radii, first, parts, float(longest), sample_ids, sample)
 
 
-def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, count: int, factor: float = 1.0) -> DataFrame:
+def nearest(index: VectorIndex | None, queries: DataFrame, key: str, vector: str, count: int, factor: float = 1.0) -> DataFrame:
     """The ``count`` indexed vectors with the largest inner product for each query, except the one with its own key.
 
     Returns ``(query_id, rank, vec_id, score)``; of equally near ones the
     smaller id comes first. ``factor`` 1 is exact. Smaller ones leave out more
-    of each tree and may miss some neighbours. Queries go to the shards in
-    blocks of about ``QUERY_BLOCK``.
+    shards and more of each tree, and may miss some neighbours. A query only
+    goes to the shards that may hold a near vector, with at most about
+    ``QUERY_BLOCK`` others at a time. Components beyond those of the index count for nothing.
     """
+    schema = "query_id long, vec_id long, score double"
+    if index is None:
+        return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     asked = queries.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")
+        F.col(key).cast("long").alias("id"), _filled(vector, index.sample.shape[1]).alias("v")
     )
     blocks = 1 + asked.count() // QUERY_BLOCK
-    schema = "query_id long, vec_id long, score double"
-
-    def finder(ids: np.ndarray, vectors: np.ndarray):
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for data in batch.column(0):
-                    tree = VantageTree.from_bytes(data.as_py())
-                    if vectors.shape[1] != tree.vectors.shape[1]:
-                        raise ValueError("queries and indexed vectors differ in length")
-                    found, score = tree.search(ids, vectors, count, factor)
-                    row, place = np.nonzero(found >= 0)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[row]), pa.array(found[row, place]), pa.array(score[row, place])], ["query_id", "vec_id", "score"]
-                    )
-
-        return find
-
-    found = None
-    for block in range(blocks):
-        table = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        if len(table):
-            part = index.select("tree").mapInArrow(finder(table["id"].to_numpy(), _matrix(table["v"])), schema)
-            found = part if found is None else found.unionAll(part)
-    if found is None:
-        found = index.sparkSession.createDataFrame([], schema)
+    trees, bounds = index.trees, replace(index, trees=None)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, QUERIES_AT_ONCE):
+                own = batch.slice(start, QUERIES_AT_ONCE)
+                for shard, asking in bounds.shards_for(own["id"].to_numpy(), _matrix(own["v"]), count, factor):
+                    sent = own.take(pa.array(asking))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asking), shard), pa.int32()), *sent.columns], ["shard", "id", "v"])
+
+    def find(members: pa.Table, asking: pa.Table) -> pa.Table:
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for data in members["tree"] if len(asking) else []:
+            ids = asking["id"].to_numpy()
+            found, score = VantageTree.from_bytes(data.as_py()).search(ids, _matrix(asking["v"]), count, factor)
+            row, place = np.nonzero(found >= 0)
+            parts.append((ids[row], found[row, place], score[row, place]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*parts)))))
+
+    sent = asked.mapInArrow(send, "shard int, id long, v array<double>").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    spread = trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    found = spread.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInArrow(find, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")
