@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.operators.frame import union_all
+
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What turns ``before`` into ``after``: ``change`` (delete or insert), ``copies``, and the columns of the row.
@@ -37,7 +38,7 @@ def change_counts(states: Sequence[DataFrame], ignore: Sequence[str] = ()) -> Da
     columns = [c for c in states[0].columns if c not in ignore]
     parts = [s.select(row_hash(columns).alias("a"), row_hash(columns, 1).alias("b"), F.lit(i).alias("state")) for i, s in enumerate(states)]
     held = [F.count(F.when(F.col("state") == i, 1)).alias(f"n{i}") for i in range(len(states))]
-    counted = reduce(DataFrame.unionAll, parts).groupBy("a", "b").agg(*held)
+    counted = union_all(parts).groupBy("a", "b").agg(*held)
     sums = []
     for i in range(len(states)):
         more = F.col(f"n{i}") - (F.col(f"n{i - 1}") if i else F.lit(0))
@@ -56,4 +57,4 @@ def fingerprints(tables: Mapping[str, DataFrame], ignore: Sequence[str] = ()) ->
     for name, table in tables.items():
         hashed = table.select(row_hash([c for c in table.columns if c not in ignore]).cast("decimal(20,0)").alias("h"))
         parts.append(hashed.agg(F.lit(name).alias("table_name"), F.count("h").alias("row_count"), F.coalesce(F.sum("h"), F.lit(0)).cast("string").alias("fingerprint")))
-    return reduce(DataFrame.unionAll, parts)
+    return union_all(parts)

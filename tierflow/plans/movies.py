@@ -214,4 +214,4 @@ def gold_model(unified: DataFrame) -> DataFrame:
 
 def gold_from_sources(titles: DataFrame, credits: DataFrame, merged: DataFrame) -> DataFrame:
     """The whole chain from the three raw tables to gold, as one lazy plan."""
-    return gold_model(silver_unified(silver_catalog(titles, credits), silver_ratings(merged)))
+    return gold_model(silver_unified(silver_catalog(titles, credits, with_description=False), silver_ratings(merged)))

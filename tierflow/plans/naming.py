@@ -37,9 +37,4 @@ def header_collision_report(spark: SparkSession, header: Sequence[str]) -> DataF
     return spark.createDataFrame(rows, "clean_name string, raw_names array<string>, header_count int")
 
 
-def assert_loadable(header: Sequence[str]) -> list[str]:
-    """Clean names of a header, or an error before any load starts if two collide."""
-    return sanitize_names(header)
-
-
-__all__ = ["assert_loadable", "camel_case_report", "header_collision_report", "sanitize_name", "sanitized_names_report"]
+__all__ = ["camel_case_report", "header_collision_report", "sanitize_name", "sanitized_names_report"]

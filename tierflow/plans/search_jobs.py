@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.parse import title_id
 from tierflow.functions.text import quoted_items
-from tierflow.operators.frame import blank_to_null, keep_category
+from tierflow.operators.frame import blank_to_null, keep_category, project, union_all
 from tierflow.plans.credit_jobs import numeric_credits
 from tierflow.plans.movie_jobs import catalog_plan
 from tierflow.plans.movies import RATING_YEARS
@@ -25,13 +25,12 @@ def word_index(documents: DataFrame, key: str, texts: dict[str, str]) -> DataFra
     word and key, with the number of the word's keys in ``movies``. Occurrences
     are counted before the shuffle, so frequent words cost one row per text.
     """
-    found = None
+    parts = []
     for text, count in texts.items():
         words = documents.select(F.col(key), F.explode(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))).alias("word"))
         counts = [F.lit(int(c == count)).cast("long").alias(c) for c in texts.values()]
-        part = words.select(F.lower("word").alias("word"), key, *counts)
-        found = part if found is None else found.unionAll(part)
-    held = found.groupBy("word", key).agg(*[F.sum(c).alias(c) for c in texts.values()])
+        parts.append(words.select(F.lower("word").alias("word"), key, *counts))
+    held = union_all(parts).groupBy("word", key).agg(*[F.sum(c).alias(c) for c in texts.values()])
     return held.join(held.groupBy("word").agg(F.count(F.lit(1)).alias("movies")), "word")
 
 
@@ -57,7 +56,7 @@ def listing_directors_frame(titles: DataFrame, credits: DataFrame, merged: DataF
     directed = keep_category(people, "role", "DIRECTOR").select("person", "id").distinct()
     names = people.where(F.col("name").isNotNull()).select("person", _name("name").alias("director")).distinct()
     names = names.join(directed.select("person").distinct(), "person", "left_semi")
-    films = blank_to_null(titles.select("id", "imdb_id")).dropna().distinct().withColumnRenamed("imdb_id", "imdbId")
+    films = project(blank_to_null(titles.select("id", "imdb_id")), {"id": "id", "imdb_id": "imdbId"}).dropna().distinct()
     by_film = directed.join(films, "id").select("person", "imdbId").distinct().join(names, "person")
     by_film = by_film.groupBy("imdbId", "director").agg(F.min("person").alias("of_film"))
     by_name = names.groupBy("director").agg(F.min("person").alias("named"), F.count(F.lit(1)).alias("people"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.operators.frame import union_all
 from tierflow.operators.match import attach_lookup
 from tierflow.plans.reports import country_members, genre_members
 from tierflow.sources.tables import scratch_root
@@ -67,12 +68,11 @@ def gold_from_star(spark: SparkSession, star: Snapshot) -> DataFrame:
 
 def member_usage(spark: SparkSession, star: Snapshot) -> DataFrame:
     """``(dimension, member, member_key, movie_rows)``: every member and how many movies have it."""
-    out = None
+    parts = []
     for dimension in (*SINGLE, *LISTED):
         links = star.read(spark, STAR, LISTED[dimension][0] if dimension in LISTED else "movies")
         used = links.groupBy(F.col(f"{dimension}Key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-        part = attach_lookup(star.read(spark, STAR, dimension), used, "key").select(
-            F.lit(dimension).alias("dimension"), "member", F.col("key").alias("member_key"), F.coalesce("n", F.lit(0)).alias("movie_rows")
-        )
-        out = part if out is None else out.unionAll(part)
-    return out
+        members = attach_lookup(star.read(spark, STAR, dimension), used, "key")
+        rows = F.coalesce("n", F.lit(0)).alias("movie_rows")
+        parts.append(members.select(F.lit(dimension).alias("dimension"), "member", F.col("key").alias("member_key"), rows))
+    return union_all(parts)
