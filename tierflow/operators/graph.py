@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 from tierflow.sources.tables import scratch_root
 
 
+#: Share of all nodes from which a component counts as large.
+COMMON_SHARE = 0.001
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     fwd = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     back = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
@@ -50,6 +54,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("seed").alias("label")).checkpoint()
     # From the stored labels, so that no round reads the source again.
     owners = labels.where(F.col("label").isNotNull()).select(F.col("label").alias("owner_seed"), F.col("node").alias("owner"))
+    # At most 1 / COMMON_SHARE labels can be common.
+    least_common = max(2, int(COMMON_SHARE * labels.count()))
     while True:
         sent = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("prev")
@@ -59,17 +65,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         spread = own.unionByName(sent).groupBy("node").agg(
             F.min("label").alias("label"), F.min("prev").alias("prev")
         )
-        # Jump: take the label of the node that owns the current label.
-        owner_label = spread.join(owners, spread["label"] == owners["owner_seed"], "left").select(
-            "node", "label", "prev", "owner"
-        )
-        jumped = (
-            owner_label.join(
-                spread.select(F.col("node").alias("owner"), F.col("label").alias("owner_label")), "owner", "left"
-            )
-            .select("node", F.least(F.col("label"), F.col("owner_label")).alias("label"), "prev")
-            .checkpoint()
-        )
+        spread = spread.checkpoint()
+        # Jump: take the label of the node that owns the current label. Most owners keep theirs, and only the labels
+        # of others can change. Those of the largest components go to every task, as their nodes would all meet in one.
+        moves = owners.join(spread.select(F.col("node").alias("owner"), F.col("label").alias("next")), "owner")
+        moves = moves.where(F.col("next") != F.col("owner_seed")).select(F.col("owner_seed").alias("label"), "next")
+        common = spread.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_common).select("label")
+        common_moves = F.broadcast(common.join(moves, "label", "left"))
+        known = spread.join(common_moves, "label")
+        others = spread.join(F.broadcast(common), "label", "left_anti").join(moves, "label", "left")
+        jumped = known.unionByName(others).select("node", F.coalesce("next", "label").alias("label"), "prev").checkpoint()
         changed = jumped.where(~F.col("label").eqNullSafe(F.col("prev"))).limit(1).count()
         labels = jumped.drop("prev")
         if changed == 0:
