@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.sampling import bounded_sample
+from tierflow.llm.sampling import hashed_sample
 from tierflow.sources.tables import scratch_root
 
 #: Letters of Western European languages.
@@ -232,7 +232,7 @@ def near_words(counted: DataFrame) -> DataFrame:
     code-point order if there are several. ``counted`` is read three times.
     """
     lengths = {r.length: r["count"] for r in counted.groupBy(F.char_length("word").alias("length")).count().collect()}
-    sample = [r.word for r in bounded_sample(counted.select("word"), "word", SAMPLE_WORDS).collect()]
+    sample = [r.word for r in hashed_sample(counted.select("word"), "word", SAMPLE_WORDS, sum(lengths.values())).collect()]
     boxes = Boxes(sample, lengths)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
