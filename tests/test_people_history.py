@@ -35,6 +35,16 @@ def test_similar_movies_with_busy_people(spark, seed):
     assert {tuple(r) for r in people_jobs.similar_movies_frame(people, k=3).collect()} == expected
 
 
+def test_similar_movies_sends_no_single_pairs(spark):
+    people = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), ("c", 2)], "netflixId string, person_id bigint")
+    plan = people_jobs.similar_movies_frame(people)._jdf.queryExecution().executedPlan().toString().splitlines()
+    pairs = [i for i, line in enumerate(plan) if "Generate inline" in line]
+    assert pairs
+    for at in pairs:
+        above = next(i for i in range(at, -1, -1) if "Window " in plan[i])
+        assert not [line for line in plan[above:at] if "Exchange" in line]
+
+
 def test_history_returns_to_older_content(spark):
     # Made-up deliveries: the content goes a, a, b, a; a NULL loses to b on the same day.
     rows = [("t", "a", 1), ("t", "a", 2), ("t", "b", 3), ("t", None, 3), ("t", "a", 4), ("u", None, 1), ("u", None, 5)]
