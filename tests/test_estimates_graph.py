@@ -174,3 +174,14 @@ def test_hot_title_joins_all_its_people(spark, hot_share):
     hot = [r for r in got if r["person_id"] < 1000]
     assert {(r["component"], r["component_size"]) for r in hot} == {(0, len(hot))}
     assert all(r["component_size"] == 1 for r in got if r["person_id"] >= 1000)
+
+
+def test_component_rounds_handle_numbers_only(spark, monkeypatch):
+    nodes = spark.createDataFrame([("a", "a"), ("b", "b"), ("c", "c"), ("x", None)], "node string, seed string")
+    edges = spark.createDataFrame([("a", "x"), ("x", "c")], "src string, dst string")
+    stored, store = [], type(nodes).checkpoint
+    monkeypatch.setattr(type(nodes), "checkpoint", lambda table, *more: stored.append(table.dtypes) or store(table, *more))
+    labels = {tuple(r) for r in connected_components(nodes, edges).collect()}
+    assert labels == {("a", "a"), ("b", "b"), ("c", "a"), ("x", "a")}
+    # The first table stored gives each node its number.
+    assert len(stored) > 3 and {kind for table in stored[1:] for _, kind in table} == {"bigint"}

@@ -1,9 +1,10 @@
 """Connected components of large graphs as iterated joins and aggregations.
 
-Each node carries a label: its own ``seed`` value, or nothing for helper
+Nodes are numbered in the order of their ``seed`` values, so that rounds handle
+short numbers only. Each node carries a label: its own number, or nothing for helper
 nodes (such as a title that links the people credited on it). Every round
 
-1. sends each node's label across its edges and keeps the smallest label
+1. sends each label that changed in the round before across the node's edges and keeps the smallest label
    seen (a join of the edges with the labels and a min aggregation, which is
    combined before the shuffle, so a node with millions of edges ships one
    partial minimum per task), and
@@ -30,6 +31,8 @@ from tierflow.sources.tables import scratch_root
 
 #: Share of all nodes from which a component counts as large.
 COMMON_SHARE = 0.001
+#: Up to this many changed labels go to every task, so that the edges stay where they are.
+FEW_CHANGES = 100_000
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -38,6 +41,15 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return fwd.unionByName(back).distinct()
 
 
+def _with_value(labels: DataFrame, values: DataFrame, common: DataFrame) -> DataFrame:
+    """Add what ``values`` has for each label, or NULL.
+
+    The values of ``common`` labels go to every task, as the nodes of a large component would all meet in one.
+    """
+    known = labels.join(F.broadcast(common.join(values, "label", "left")), "label")
+    return known.unionByName(labels.join(F.broadcast(common), "label", "left_anti").join(values, "label", "left"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest seed of its connected component.
 
@@ -50,15 +62,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     scratch_root(spark)
-    adj = _undirected(edges).checkpoint()
-    labels = nodes.select("node", F.col("seed").alias("label")).checkpoint()
-    # From the stored labels, so that no round reads the source again.
-    owners = labels.where(F.col("label").isNotNull()).select(F.col("label").alias("owner_seed"), F.col("node").alias("owner"))
+    numbered = nodes.select("node", "seed").orderBy(F.col("seed").asc_nulls_last(), "node")
+    numbered = numbered.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    ends = edges.join(numbered.select(F.col("node").alias("src"), F.col("number").alias("from")), "src")
+    ends = ends.join(numbered.select(F.col("node").alias("dst"), F.col("number").alias("to")), "dst")
+    adj = _undirected(ends.select(F.col("from").alias("src"), F.col("to").alias("dst"))).checkpoint()
+    labels = numbered.select(F.col("number").alias("node"), F.when(F.col("seed").isNotNull(), F.col("number")).alias("label"))
+    changed, count = labels.where(F.col("label").isNotNull()), numbered.count()
     # At most 1 / COMMON_SHARE labels can be common.
-    least_common = max(2, int(COMMON_SHARE * labels.count()))
+    least_common = max(2, int(COMMON_SHARE * count))
     while True:
-        sent = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("prev")
+        news = changed.select(F.col("node").alias("b"), "label")
+        sent = adj.join(F.broadcast(news) if count <= FEW_CHANGES else news, "b").select(
+            F.col("a").alias("node"), "label", F.lit(None).cast("long").alias("prev")
         )
         # Each node's own row carries its previous label, so changes are seen without another join.
         own = labels.select("node", "label", F.col("label").alias("prev"))
@@ -66,19 +82,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.min("label").alias("label"), F.min("prev").alias("prev")
         )
         spread = spread.checkpoint()
-        # Jump: take the label of the node that owns the current label. Most owners keep theirs, and only the labels
-        # of others can change. Those of the largest components go to every task, as their nodes would all meet in one.
-        moves = owners.join(spread.select(F.col("node").alias("owner"), F.col("label").alias("next")), "owner")
-        moves = moves.where(F.col("next") != F.col("owner_seed")).select(F.col("owner_seed").alias("label"), "next")
+        # Jump: take the label of the node whose number is the current label. Most of these keep theirs.
+        moves = spread.where(F.col("label") != F.col("node")).select(F.col("node").alias("label"), F.col("label").alias("next"))
         common = spread.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_common).select("label")
-        common_moves = F.broadcast(common.join(moves, "label", "left"))
-        known = spread.join(common_moves, "label")
-        others = spread.join(F.broadcast(common), "label", "left_anti").join(moves, "label", "left")
-        jumped = known.unionByName(others).select("node", F.coalesce("next", "label").alias("label"), "prev").checkpoint()
-        changed = jumped.where(~F.col("label").eqNullSafe(F.col("prev"))).limit(1).count()
+        jumped = _with_value(spread, moves, common).select("node", F.coalesce("next", "label").alias("label"), "prev").checkpoint()
+        changed = jumped.where(~F.col("label").eqNullSafe(F.col("prev")))
+        count = changed.count()
         labels = jumped.drop("prev")
-        if changed == 0:
-            return labels
+        if count == 0:
+            break
+    seeds = numbered.where(F.col("seed").isNotNull()).select(F.col("number").alias("label"), "seed")
+    found = _with_value(labels, seeds, common).select(F.col("node").alias("number"), F.col("seed").alias("label"))
+    return found.join(numbered.select("number", "node"), "number").select("node", "label")
 
 
 def component_sizes(labels: DataFrame, nodes: DataFrame) -> DataFrame:
