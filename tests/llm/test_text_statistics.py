@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tierflow.llm import sharding, simhash, suffix_tree
+from tierflow.sources.tables import remove_folder
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -99,6 +101,31 @@ def test_contexts_of_a_small_source_stay_in_a_large_corpus(spark):
     assert last.score > last.base_score + 6
 
 
+def test_scoring_frees_the_disk_it_no_longer_needs(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def held() -> dict[str, int]:
+        files = disk.getAllFiles()
+        return {file.getPath(): file.length() for file in map(files.apply, range(files.size()))}
+
+    random.seed(11)
+    frame = spark.createDataFrame([(i, " ".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=300))) for i in range(300)], "id long, text string")
+    before = held()
+    suffix_tree.score(frame, "id", "text", suffix_tree.learn(frame, "text"))
+    for _ in range(50):
+        left = sum(size for path, size in held().items() if path not in before)
+        if left < 50_000:
+            break
+        time.sleep(0.2)
+    assert left < 50_000
+
+
+def test_only_folders_of_this_run_are_removed(spark, tmp_path):
+    with pytest.raises(ValueError):
+        remove_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_an_added_shard_takes_rows_only_into_itself():
     keys = np.random.default_rng(1).integers(0, 2**63, 50_000, dtype=np.uint64)
     for shards in (1, 2, 40):

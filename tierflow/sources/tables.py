@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ def source_path(root: str, name: str) -> str:
 
 
 _SCHEMAS: dict[tuple[str, int, int], str] = {}
+#: Folders that ``run_folder`` gave out.
+_RUN_FOLDERS: set[str] = set()
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -137,7 +141,30 @@ def scratch_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's tables and files."""
     base = scratch_root(spark)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _RUN_FOLDERS.add(folder)
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that came from ``run_folder`` in this run, once nothing reads it any more."""
+    if folder not in _RUN_FOLDERS:
+        raise ValueError(f"{folder} was not made in this run")
+    _RUN_FOLDERS.remove(folder)
+    _, fs, path = _jvm_fs(spark, folder)
+    fs.delete(path, True)
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, each query's shuffle files are removed when it ends, not when Spark happens to collect garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def local_path(path: str) -> str:
