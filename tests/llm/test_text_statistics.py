@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import time
@@ -14,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tierflow.llm import sharding, simhash, suffix_tree
-from tierflow.sources.tables import remove_folder
+from tierflow.sources.tables import local_path, remove_folder, scratch_root
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -110,8 +111,10 @@ def test_scoring_frees_the_disk_it_no_longer_needs(spark):
 
     random.seed(11)
     frame = spark.createDataFrame([(i, " ".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=300))) for i in range(300)], "id long, text string")
-    before = held()
+    stored = lambda: {name for name in os.listdir(local_path(scratch_root(spark))) if name.startswith("runs-")}
+    before, stored_before = held(), stored()
     suffix_tree.score(frame, "id", "text", suffix_tree.learn(frame, "text"))
+    assert stored() == stored_before
     for _ in range(50):
         left = sum(size for path, size in held().items() if path not in before)
         if left < 50_000:
